@@ -51,29 +51,39 @@ def global_positions(df: DataFrame, order_cols: Sequence[str | Column], name: st
     return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop("_bucket", "_local", "_offset")
 
 
-def exact_quantile(df: DataFrame, col: str, p: float) -> float | None:
-    """Exact ``p`` quantile of the non-NULL, non-NaN values of ``col``.
+def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
+    """Exact quantiles of the non-NULL, non-NaN values of ``col``.
 
     Linear interpolation at position ``p (n - 1)`` of the ascending values. The
-    values are ranked with :func:`global_positions`; only the one or two rows at
-    the wanted positions reach the driver. None when there are no values.
+    values are ranked with :func:`global_positions`; only the rows at the wanted
+    positions (two per probability at most) reach the driver. None for every
+    probability when there are no values.
     """
     vals = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    vals = vals.checkpoint(eager=True) if _has_checkpoint_dir(df) else vals
+    shared_dir(df.sparkSession)
+    vals = vals.checkpoint(eager=True)
     n = vals.count()
     if n == 0:
-        return None
-    x = p * (n - 1)
-    lo_i, hi_i = int(x // 1), int(-(-x // 1))
+        return [None for _ in probs]
+    wanted = set()
+    spots = []
+    for p in probs:
+        x = p * (n - 1)
+        lo_i, hi_i = int(x // 1), min(int(-(-x // 1)), n - 1)
+        wanted.update((lo_i, hi_i))
+        spots.append((x, lo_i, hi_i))
     ranked = global_positions(vals.withColumn("_tie", F.monotonically_increasing_id()), ["v", "_tie"], "_p")
-    got = {r["_p"]: r["v"] for r in ranked.filter(F.col("_p").isin(lo_i, hi_i)).select("_p", "v").collect()}
-    lo, hi = got[lo_i], got[hi_i]
-    return lo + (x - lo_i) * (hi - lo)
+    got = {r["_p"]: r["v"] for r in ranked.filter(F.col("_p").isin(*sorted(wanted))).select("_p", "v").collect()}
+    out = []
+    for x, lo_i, hi_i in spots:
+        lo, hi = got[lo_i], got[hi_i]
+        out.append(lo + (x - lo_i) * (hi - lo))
+    return out
 
 
-def _has_checkpoint_dir(df: DataFrame) -> bool:
-    shared_dir(df.sparkSession)
-    return True
+def exact_quantile(df: DataFrame, col: str, p: float) -> float | None:
+    """Exact ``p`` quantile of ``col``; see :func:`exact_quantiles`."""
+    return exact_quantiles(df, col, [p])[0]
 
 
 def grouped_percentiles(df: DataFrame, group_cols: Sequence[str], value: str, probs: dict[str, float],
@@ -113,3 +123,29 @@ def grouped_percentiles(df: DataFrame, group_cols: Sequence[str], value: str, pr
         lo, hi, f = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_f")
         cols.append(F.when(f == 0, lo).otherwise(lo + f * (hi - lo)).alias(name))
     return res.select(*cols)
+
+
+def group_positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
+                    name: str = "position") -> DataFrame:
+    """Add a 1-based position within each group, in ascending ``order_cols`` order.
+
+    A window partitioned by the group would sort a hot group on one task.
+    Instead rows get a global position over (group, order) from range
+    partitions, and each group's start is subtracted; the table of group
+    starts has one row per group.
+    """
+    g = list(group_cols)
+    ordered = global_positions(df, [*g, *order_cols], "_gpos")
+    counts = ordered.groupBy(*g).agg(F.min("_gpos").alias("_start"))
+    side = F.broadcast(counts) if _small(counts) else counts
+    cond = None
+    for c in g:
+        e = ordered[c].eqNullSafe(side[c])
+        cond = e if cond is None else cond & e
+    out = ordered.join(side, cond, "inner").select(ordered["*"], side["_start"])
+    return out.withColumn(name, (F.col("_gpos") - F.col("_start") + 1).cast("int")).drop("_gpos", "_start")
+
+
+def _small(df: DataFrame, limit: int = 100_000) -> bool:
+    """True when ``df`` has at most ``limit`` rows (checked with a bounded count)."""
+    return df.limit(limit + 1).count() <= limit

@@ -24,6 +24,7 @@ from resaleflow.operators.accessories import is_accessory
 from resaleflow.operators.dedup import dedup_keep
 from resaleflow.operators.validate import validate_listings
 from resaleflow.schema import LISTING_COLUMNS
+from resaleflow.session import shared_dir
 from resaleflow.sources.price_csv import price_csv_listings
 from resaleflow.sources.resale_csv import resale_listings
 from resaleflow.sources.snapshots import latest_snapshots
@@ -120,9 +121,13 @@ def build_training_corpus(listing_snapshots: DataFrame, price_csv_files: DataFra
                           weights: DataFrame | Mapping[str, float]) -> DataFrame:
     """The weighted training corpus, one row per (source, listing_id).
 
+    The merged rows are checkpointed once, which cuts the lineage of the text
+    extraction and CSV parsing, and the emptiness check reads the checkpoint.
     Fails when no source has rows.
     """
     merged = merge_sources_weighted(corpus_frames(listing_snapshots, price_csv_files, resale_rows), weights)
+    shared_dir(merged.sparkSession)
+    merged = merged.checkpoint(eager=True)
     if merged.limit(1).count() == 0:
         raise ValueError("no source has rows; the training corpus would be empty")
     return usable(merged)
