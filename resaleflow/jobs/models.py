@@ -207,3 +207,14 @@ def analyze_listing_urls(spark: SparkSession, data_dir: str) -> DataFrame:
         scored.select("url_id", "predicted_fair_price", "price_low", "price_high", "investment_score", "decision",
                       "risk_flags"), "url_id", "left")
     return out
+
+
+def feature_contributions(spark: SparkSession, data_dir: str, top: int = 12) -> DataFrame:
+    """Features with the largest mean absolute Tree SHAP contribution over all test rows."""
+    from resaleflow.models import shap
+
+    _, art, feats = _eval_rows(spark, data_dir)
+    test = feats.filter(F.col("split") == "test").select(*KEY, "features")
+    explained = shap.contributions(test, art.main, job_dir(spark, "shap")).checkpoint(eager=True)
+    names = [n for n, _ in art.state.feature_names()]
+    return shap.top_contributions(explained, names, top)
