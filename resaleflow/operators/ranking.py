@@ -61,7 +61,6 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[flo
     """
     vals = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
     shared_dir(df.sparkSession)
-    vals = vals.checkpoint(eager=True)
     n = vals.count()
     if n == 0:
         return [None for _ in probs]

@@ -65,7 +65,8 @@ def price_history(rows: DataFrame, order: Sequence[str] = ("snapshot_date", "row
     key = F.struct(*[F.col(c) for c in order])
     out = rows.groupBy("listing_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.countDistinct("snapshot_date").alias("n_snapshots"),
+        # At most one entry per weekly snapshot, so the set stays small and no second shuffle is needed.
+        F.size(F.collect_set("snapshot_date")).cast("long").alias("n_snapshots"),
         F.min("snapshot_date").alias("first_date"),
         F.max("snapshot_date").alias("last_date"),
         F.min_by("price", key).alias("first_price"),

@@ -32,12 +32,10 @@ def family_price_bands(train: DataFrame) -> DataFrame:
     """(model_family, n, z10, z50, z90) per family in train, plus '*' over all train rows."""
     z = train.select("model_family", log_price(F.col("price")).alias("z"))
     per = grouped_percentiles(z.filter(F.col("model_family").isNotNull()), ["model_family"], "z", BAND_PROBS)
-    n = z.count()
-    q = exact_quantiles(z, "z", list(BAND_PROBS.values()))
-    star = train.sparkSession.createDataFrame(
-        [("*", n, *q)], "model_family string, n long, z10 double, z50 double, z90 double"
-    )
-    return per.select("model_family", "n", "z10", "z50", "z90").unionByName(star)
+    # Prices are cents within a bounded band, so the '*' group holds a bounded number of distinct values.
+    star = grouped_percentiles(z.withColumn("_all", F.lit("*")), ["_all"], "z", BAND_PROBS)
+    star = star.withColumnRenamed("_all", "model_family")
+    return per.select("model_family", "n", "z10", "z50", "z90").unionByName(star.select("model_family", "n", "z10", "z50", "z90"))
 
 
 @dataclass
