@@ -28,6 +28,7 @@ from resaleflow.plans.reference_model import decode_point
 from resaleflow.plans.training_context import TrainingContext
 from resaleflow.session import job_dir
 from resaleflow.sources.tables import read_table
+from resaleflow.operators.ranking import cut_lineage
 
 KEY = ["source", "listing_id"]
 BATCH = ["query_model", "query_city"]
@@ -87,9 +88,9 @@ def tune_boosted_grid(spark: SparkSession, data_dir: str, grid: dict = GRID, par
     the first k trees of a boosted run are the k-tree model.
     """
     ctx = TrainingContext(spark, data_dir)
-    data = PM.with_vectors(ctx.features.filter(F.col("split") == "train")).select(
-        *KEY, "pos", "fv", "y", "sample_weight").checkpoint(eager=True)
-    folds = TD.cv_folds(data).checkpoint(eager=True)
+    data = cut_lineage(PM.with_vectors(ctx.features.filter(F.col("split") == "train")).select(
+        *KEY, "pos", "fv", "y", "sample_weight"))
+    folds = cut_lineage(TD.cv_folds(data))
     max_trees = max(grid["n_trees"])
     jobs = [(d, lr, f) for d in grid["depth"] for lr in grid["learning_rate"] for f in (1, 2, 3)]
 
@@ -138,7 +139,7 @@ def model_artifact_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     test = feats.filter(F.col("split") == "test")
     before = PM.predict(art, test).select(*KEY, F.col("predicted_price").alias("p0"),
                                           F.col("price_low").alias("l0"), F.col("price_high").alias("h0"))
-    before = before.checkpoint(eager=True)
+    before = cut_lineage(before)
     path = os.path.join(job_dir(spark, "roundtrip"), "artifacts")
     art.save(path)
     fresh = spark.newSession()
@@ -170,7 +171,7 @@ def scan_deals(spark: SparkSession, data_dir: str, title_query: str | None = Non
     rows = L.newest_source_rows(read_table(spark, data_dir, "listing_snapshots"), "wallapop")
     cands = L.scan_candidates(rows, title_query, min_price, max_price)
     scored = SC.score_deals(_model_scored(art, cands, BATCH), keep=[*BATCH, "row_seq"])
-    ranked = group_positions(scored, BATCH, [-F.col("investment_score"), F.col("row_seq")]).checkpoint(eager=True)
+    ranked = cut_lineage(group_positions(scored, BATCH, [-F.col("investment_score"), F.col("row_seq")]))
     out_dir = out_dir or job_dir(spark, "scan")
     top_rows = ranked.filter(F.col("position") <= top)
     top_rows.write.mode("overwrite").parquet(os.path.join(out_dir, "top_deals"))
@@ -215,6 +216,6 @@ def feature_contributions(spark: SparkSession, data_dir: str, top: int = 12) ->
 
     _, art, feats = _eval_rows(spark, data_dir)
     test = feats.filter(F.col("split") == "test").select(*KEY, "features")
-    explained = shap.contributions(test, art.main, job_dir(spark, "shap")).checkpoint(eager=True)
+    explained = cut_lineage(shap.contributions(test, art.main, job_dir(spark, "shap")))
     names = [n for n, _ in art.state.feature_names()]
     return shap.top_contributions(explained, names, top)

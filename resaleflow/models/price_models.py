@@ -35,6 +35,7 @@ from resaleflow.plans import reference_model as RM
 from resaleflow.plans import training_data as TD
 from resaleflow.plans.training_context import TrainingContext
 from resaleflow.session import shared_dir
+from resaleflow.operators.ranking import cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -140,7 +141,7 @@ def train_price_models(ctx: TrainingContext, out_dir: str | None = None) -> Trai
     out_dir = out_dir or artifacts_path(spark, ctx.data_dir)
     ctx.corpus.write.mode("overwrite").parquet(os.path.join(out_dir, "corpus"))
     data = with_vectors(ctx.features).select(*KEY, "split", "price", "features", "fv", "y", "sample_weight")
-    data = data.checkpoint(eager=True)
+    data = cut_lineage(data)
     train = data.filter(F.col("split") == "train").cache()
     ridge = fit_ridge(train, label="y")
 
@@ -167,7 +168,7 @@ def train_price_models(ctx: TrainingContext, out_dir: str | None = None) -> Trai
     scored = scored.withColumn("z_ridge", ridge.score(F.col("features")))
     if challenger is not None:
         scored = B.score(challenger, scored, "z_chal")
-    scored = scored.drop("fv").checkpoint(eager=True)
+    scored = cut_lineage(scored.drop("fv"))
     val = scored.filter(F.col("split") == "val")
     _, _, offset = RM.conformal_offset(val, "z_low", "z_high")
     art = Artifacts(ctx.state, ridge, main, challenger, q_lo, q_hi, offset)

@@ -21,6 +21,20 @@ from pyspark.sql import functions as F
 from resaleflow.session import shared_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
+SINGLE_TASK_LIMIT = 1_000_000  # values one exact percentile aggregate may buffer
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder, computing it once.
+
+    The rows are persisted while the checkpoint is written, so the eager
+    checkpoint does not evaluate the plan a second time.
+    """
+    shared_dir(df.sparkSession)
+    kept = df.persist()
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
 
 
 def global_positions(df: DataFrame, order_cols: Sequence[str | Column], name: str = "pos",
@@ -40,7 +54,8 @@ def global_positions(df: DataFrame, order_cols: Sequence[str | Column], name: st
         "*",
         F.spark_partition_id().alias("_bucket"),
         (mid - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS)).alias("_local"),
-    ).checkpoint(eager=True)
+    )
+    numbered = cut_lineage(numbered)
     counts = numbered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # One row per bucket: the window runs over n_buckets rows only.
     offsets = counts.select(
@@ -64,6 +79,10 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[flo
     n = vals.count()
     if n == 0:
         return [None for _ in probs]
+    if n <= SINGLE_TASK_LIMIT:
+        # Below the checked bound, one exact aggregate holds at most n values.
+        got = vals.agg(F.percentile("v", [float(p) for p in probs]).alias("q")).first()["q"]
+        return [float(v) for v in got]
     wanted = set()
     spots = []
     for p in probs:

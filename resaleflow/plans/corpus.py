@@ -28,6 +28,7 @@ from resaleflow.session import shared_dir
 from resaleflow.sources.price_csv import price_csv_listings
 from resaleflow.sources.resale_csv import resale_listings
 from resaleflow.sources.snapshots import latest_snapshots
+from resaleflow.operators.ranking import cut_lineage
 
 SNAPSHOT_SOURCES: tuple[str, ...] = ("wallapop", "backmarket", "ebay")
 MIN_PRICE, MAX_PRICE = 50.0, 2500.0
@@ -127,7 +128,7 @@ def build_training_corpus(listing_snapshots: DataFrame, price_csv_files: DataFra
     """
     merged = merge_sources_weighted(corpus_frames(listing_snapshots, price_csv_files, resale_rows), weights)
     shared_dir(merged.sparkSession)
-    merged = merged.checkpoint(eager=True)
+    merged = cut_lineage(merged)
     if merged.limit(1).count() == 0:
         raise ValueError("no source has rows; the training corpus would be empty")
     return usable(merged)

@@ -12,6 +12,7 @@ from resaleflow.plans import corpus as C
 from resaleflow.plans import reference_model as RM
 from resaleflow.plans import training_data as TD
 from resaleflow.sources.tables import read_table
+from resaleflow.operators.ranking import cut_lineage
 
 
 class TrainingContext:
@@ -33,7 +34,7 @@ class TrainingContext:
     def corpus(self) -> DataFrame:
         c = C.build_training_corpus(self.table("listing_snapshots"), self.table("price_csv_files"),
                                     self.table("resale_rows"), self.table("source_weights"))
-        return c.checkpoint(eager=True)
+        return cut_lineage(c)
 
     @cached_property
     def split(self) -> DataFrame:

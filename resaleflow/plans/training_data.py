@@ -126,13 +126,18 @@ class FeatureState:
 
 
 def imputation_medians(train: DataFrame) -> DataFrame:
-    """Per-family battery and storage medians, plus the '*' row of global fill values."""
-    fam = train.select("family_level", "battery_pct", "storage_gb")
-    bat = grouped_percentiles(fam, ["family_level"], "battery_pct", {"battery_median": 0.5}, count_name=None)
-    sto = grouped_percentiles(fam, ["family_level"], "storage_gb", {"storage_median": 0.5}, count_name=None)
-    families = fam.select("family_level").distinct()
-    per_family = families.join(bat, "family_level", "left").join(sto, "family_level", "left").select(
-        F.col("family_level").alias("model_family"), "battery_median", "storage_median",
+    """Per-family battery and storage medians, plus the '*' row of global fill values.
+
+    Battery (50-100), storage (five sizes) and model year (six years) take few
+    distinct values, so Spark's exact ``percentile`` keeps a bounded buffer
+    per group and one pass computes every family at once; only the continuous
+    listing age uses the distributed ranking.
+    """
+    per_family = train.groupBy(F.col("family_level").alias("model_family")).agg(
+        F.percentile(F.col("battery_pct").cast("double"), 0.5).alias("battery_median"),
+        F.percentile(F.col("storage_gb").cast("double"), 0.5).alias("storage_median"),
+    ).select(
+        "model_family", "battery_median", "storage_median",
         F.lit(None).cast("double").alias("year_median"), F.lit(None).cast("double").alias("days_median"),
         F.lit(None).cast("double").alias("condition_fill"),
     )
@@ -148,11 +153,14 @@ def imputation_medians(train: DataFrame) -> DataFrame:
 
 def global_fill_values(train: DataFrame) -> dict[str, float]:
     """Exact global medians over train rows, with defaults when a column has no value."""
-    out = {}
-    for key, col in (("battery", "battery_pct"), ("storage", "storage_gb"), ("year", "model_year"),
-                     ("days", "days_since_posted")):
-        m = exact_quantile(train, col, 0.5)
-        out[key] = DEFAULT_MEDIANS[key] if m is None else float(m)
+    row = train.agg(
+        F.percentile(F.col("battery_pct").cast("double"), 0.5).alias("battery"),
+        F.percentile(F.col("storage_gb").cast("double"), 0.5).alias("storage"),
+        F.percentile(F.col("model_year").cast("double"), 0.5).alias("year"),
+    ).first()
+    out = {k: (DEFAULT_MEDIANS[k] if row[k] is None else float(row[k])) for k in ("battery", "storage", "year")}
+    days = exact_quantile(train, "days_since_posted", 0.5)
+    out["days"] = DEFAULT_MEDIANS["days"] if days is None else float(days)
     return out
 
 
