@@ -257,3 +257,9 @@ def seller_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings, model spread and risk shares of each seller on the newest snapshot."""
     return L.seller_risk_profile(wallapop_newest(spark, data_dir))
 
+
+
+def price_drops(spark: SparkSession, data_dir: str, min_drop_pct: float = 5.0) -> DataFrame:
+    """Week-over-week asking-price drops of at least 5% on valid marketplace listings."""
+    rows = V.validate_listings(snapshots(spark, data_dir).filter(F.col("source") == "wallapop"))
+    return L.price_drops(rows, min_drop_pct)

@@ -162,3 +162,22 @@ def seller_risk_profile(rows: DataFrame) -> DataFrame:
     )
     med = grouped_percentiles(flagged, ["seller_id"], "price", {"median_price": 0.5}, count_name=None)
     return prof.join(med, "seller_id", "left")
+
+
+def price_drops(rows: DataFrame, min_drop_pct: float = 5.0) -> DataFrame:
+    """Consecutive sightings of a listing whose asking price fell by at least ``min_drop_pct`` percent.
+
+    Rows are reduced to one price per (listing_id, snapshot_date) first (the
+    last row of the day in row order), so the window partitioned by listing
+    holds at most one row per weekly snapshot.
+    """
+    daily = rows.groupBy("listing_id", "snapshot_date").agg(F.max_by("price", "row_seq").alias("price"))
+    w = Window.partitionBy("listing_id").orderBy("snapshot_date")
+    seq = daily.select(
+        "listing_id", "snapshot_date", "price",
+        F.lag("snapshot_date").over(w).alias("prev_date"), F.lag("price").over(w).alias("prev_price"),
+    )
+    drop = F.lit(100.0) * (F.col("prev_price") - F.col("price")) / F.col("prev_price")
+    out = seq.filter(F.col("prev_price").isNotNull() & (F.col("prev_price") > 0)).withColumn("drop_pct", drop)
+    return out.filter(F.col("drop_pct") >= F.lit(min_drop_pct)).select(
+        "listing_id", "prev_date", F.col("snapshot_date").alias("date"), "prev_price", "price", "drop_pct")

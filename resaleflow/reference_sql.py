@@ -137,6 +137,21 @@ SELECT row_seq, seller_id,
 FROM listing_snapshots
 """
 
+PRICE_DROPS = f"""
+WITH daily AS (
+  SELECT listing_id, snapshot_date, arg_max(price, row_seq) AS price
+  FROM listing_snapshots WHERE source = 'wallapop' AND {_VALID} GROUP BY listing_id, snapshot_date
+), seq AS (
+  SELECT listing_id, snapshot_date, price,
+    lag(snapshot_date) OVER (PARTITION BY listing_id ORDER BY snapshot_date) AS prev_date,
+    lag(price) OVER (PARTITION BY listing_id ORDER BY snapshot_date) AS prev_price
+  FROM daily
+)
+SELECT listing_id, prev_date, snapshot_date AS date, prev_price, price,
+  100.0 * (prev_price - price) / prev_price AS drop_pct
+FROM seq WHERE prev_price IS NOT NULL AND prev_price > 0 AND 100.0 * (prev_price - price) / prev_price >= 5.0
+"""
+
 ALL: dict[str, str] = {
     "validate_listings": VALIDATE_LISTINGS,
     "quarantine_invalid_listings": QUARANTINE_INVALID_LISTINGS,
@@ -150,4 +165,5 @@ ALL: dict[str, str] = {
     "listings_by_city": LISTINGS_BY_CITY,
     "risk_phrase_flags": RISK_PHRASE_FLAGS,
     "seller_activity": SELLER_ACTIVITY,
+    "price_drops": PRICE_DROPS,
 }

@@ -21,6 +21,7 @@ KEYS = {
     "listings_by_city": ["city"],
     "risk_phrase_flags": ["row_seq"],
     "seller_activity": ["row_seq"],
+    "price_drops": ["listing_id", "date"],
 }
 
 
