@@ -45,10 +45,11 @@ def global_positions(df: DataFrame, order_cols: Sequence[str | Column], name: st
     """
     spark = df.sparkSession
     shared_dir(spark)
-    if n_buckets is None:
-        n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    ranged = df.repartitionByRange(n_buckets, *cols).sortWithinPartitions(*cols)
+    # Without an explicit count, adaptive execution sizes the range partitions
+    # (coalescing keeps neighbouring ranges together, so order is preserved).
+    ranged = df.repartitionByRange(*cols) if n_buckets is None else df.repartitionByRange(n_buckets, *cols)
+    ranged = ranged.sortWithinPartitions(*cols)
     mid = F.monotonically_increasing_id()
     numbered = ranged.select(
         "*",
