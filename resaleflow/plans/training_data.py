@@ -187,7 +187,9 @@ def fit_feature_state(train: DataFrame, n_terms: int = TFIDF_TERMS) -> FeatureSt
 def tfidf_vocabulary(train: DataFrame, n_terms: int = TFIDF_TERMS) -> DataFrame:
     """The ``n_terms`` most frequent description words of train rows, with idf and rank."""
     n_docs = train.count()
-    docs = train.select(F.monotonically_increasing_id().alias("_doc"), description_tokens(F.col("description")).alias("tok"))
+    # The corpus key names each document, so a retried task recreates the same (document, term) rows.
+    doc_key = F.struct("source", "listing_id") if {"source", "listing_id"} <= set(train.columns) else F.struct("*")
+    docs = train.select(doc_key.alias("_doc"), description_tokens(F.col("description")).alias("tok"))
     per_doc = docs.select("_doc", F.explode("tok").alias("term")).groupBy("_doc", "term").agg(F.count(F.lit(1)).alias("c"))
     terms = per_doc.groupBy("term").agg(F.sum("c").cast("long").alias("count"), F.count(F.lit(1)).cast("long").alias("df"))
     top = terms.orderBy(F.desc("count"), F.asc("term")).limit(n_terms)
