@@ -152,6 +152,18 @@ SELECT listing_id, prev_date, snapshot_date AS date, prev_price, price,
 FROM seq WHERE prev_price IS NOT NULL AND prev_price > 0 AND 100.0 * (prev_price - price) / prev_price >= 5.0
 """
 
+CONFORM_LISTINGS = """
+SELECT row_seq, listing_id, source, title, description,
+  CASE WHEN isnan(price) THEN NULL ELSE price END AS price, currency, city, region, country_code, image_url,
+  n_photos, seller_id, category_id, created_at, shipping_available, is_refurbished, has_warranty_flag, url,
+  scraped_at, query_model, query_city
+FROM listing_snapshots
+"""
+
+WRITE_SNAPSHOT_RERUN = """
+SELECT row_seq, listing_id, source, price, snapshot_date FROM listing_snapshots
+"""
+
 ALL: dict[str, str] = {
     "validate_listings": VALIDATE_LISTINGS,
     "quarantine_invalid_listings": QUARANTINE_INVALID_LISTINGS,
@@ -166,4 +178,6 @@ ALL: dict[str, str] = {
     "risk_phrase_flags": RISK_PHRASE_FLAGS,
     "seller_activity": SELLER_ACTIVITY,
     "price_drops": PRICE_DROPS,
+    "conform_listings": CONFORM_LISTINGS,
+    "write_snapshot_rerun": WRITE_SNAPSHOT_RERUN,
 }

@@ -27,7 +27,8 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float) and math.isnan(v):
-        return "NaN"
+        # pandas shows NULL in numeric columns as NaN, so both read as missing.
+        return None
     if isinstance(v, (np.floating,)):
         return _norm(float(v))
     if isinstance(v, (np.integer,)):

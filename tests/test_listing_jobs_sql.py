@@ -22,6 +22,8 @@ KEYS = {
     "risk_phrase_flags": ["row_seq"],
     "seller_activity": ["row_seq"],
     "price_drops": ["listing_id", "date"],
+    "conform_listings": ["row_seq"],
+    "write_snapshot_rerun": ["row_seq"],
 }
 
 
