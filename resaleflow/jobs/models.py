@@ -80,7 +80,7 @@ def fit_quantile_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return x.select(*KEY, "split", "z_low", "z_high")
 
 
-def tune_boosted_grid(spark: SparkSession, data_dir: str, grid: dict = GRID, parallelism: int = 6) -> DataFrame:
+def tune_boosted_grid(spark: SparkSession, data_dir: str, grid: dict = GRID, parallelism: int | None = None) -> DataFrame:
     """Mean fold MAE (log space) of each grid setting, ranked; the best is refit on train.
 
     One fit per (depth, rate, fold) at the largest tree count serves every tree
@@ -103,7 +103,8 @@ def tune_boosted_grid(spark: SparkSession, data_dir: str, grid: dict = GRID, par
         errs = model.evaluateEachIteration(te.withColumn("sample_weight", F.lit(1.0)), "absolute")
         return job, {n: float(errs[n - 1]) for n in grid["n_trees"]}
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+    # Each fit is a chain of small Spark jobs, so running them side by side overlaps their latency.
+    with ThreadPoolExecutor(max_workers=parallelism or len(jobs)) as pool:
         results = list(pool.map(run, jobs))
     rows = []
     for n in grid["n_trees"]:
