@@ -132,3 +132,34 @@ def test_jsonld_products_walk():
     got = CP.jsonld_products(body)
     assert got["n_blocks"] == 2 and got["n_bad_blocks"] == 1
     assert [(p["name"], p["price"], p["key"]) for p in got["products"]] == [("A", 10.5, "x/1"), ("B", 7.0, "B")]
+
+
+def test_capture_audit_statuses(spark):
+    import datetime as dt
+
+    ts = dt.datetime(2026, 5, 1, 12, 0)
+    card = ('<li class="s-card"><div class="s-card__title"><span>Apple iPhone 13 128GB Blue</span></div>'
+            '<a href="https://x.example/itm/123456789">x</a><span>$500.00</span><span>Sold Apr 2, 2026</span></li>')
+    placeholder = '<li class="s-item"><div class="s-item__title"><span role="heading">Shop on eBay</span></div></li>'
+    search_ok = '{"data": {"section": {"payload": {"items": [{"id": "a1", "title": "iPhone 13 128GB", "price": {"amount": "450"}}, {"id": "a2", "price": {}}]}}}}'
+    # Made-up stored payloads: one per status.
+    caps = [
+        (1, "wallapop", "iPhone 13", "madrid", 1, ts, None),
+        (2, "wallapop", "iPhone 13", "madrid", 1, ts, "<html>Too many requests</html>"),
+        (3, "wallapop", "iPhone 13", "madrid", 1, ts, '{"data": {"section": {"payload": {"items": []}}}}'),
+        (4, "wallapop", "iPhone 13", "madrid", 1, ts, search_ok),
+        (5, "ebay", "iPhone 13", None, 1, ts, "<ul>" + placeholder + card * 5 + "</ul>"),
+        (6, "ebay", "iPhone 13", None, 1, ts, "<ul>" + placeholder + card * 6 + "</ul>"),
+        (7, "backmarket", "iPhone 13", None, 0, ts, '<script type="application/ld+json">{oops</script>'),
+        (8, "backmarket", "iPhone 13", None, 0, ts, '<script type="application/ld+json">{"@type": "ItemList"}</script>'),
+        (9, "backmarket", "iPhone 13", None, 0, ts,
+         '<script type="application/ld+json">{"@type": "Product", "name": "iPhone 13 128", "offers": {"price": 300}}</script>'
+         '<script type="application/ld+json">[broken</script>'),
+    ]
+    df = spark.createDataFrame(caps, CP.CAPTURE_SCHEMA)
+    got = {r.capture_id: (r.status, r.n_records, r.n_rows, r.n_bad_blocks) for r in CP.capture_parse_audit(df).collect()}
+    assert got == {
+        1: ("null_body", 0, 0, 0), 2: ("unparseable", 0, 0, 0), 3: ("empty", 0, 0, 0), 4: ("ok", 2, 1, 0),
+        5: ("stub", 5, 0, 0), 6: ("ok", 6, 6, 0),
+        7: ("unparseable", 0, 0, 1), 8: ("empty", 0, 0, 0), 9: ("ok", 1, 1, 1),
+    }
