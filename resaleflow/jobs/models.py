@@ -216,7 +216,8 @@ def feature_contributions(spark: SparkSession, data_dir: str, top: int = 12) ->
     from resaleflow.models import shap
 
     _, art, feats = _eval_rows(spark, data_dir)
-    test = feats.filter(F.col("split") == "test").select(*KEY, "features")
+    # The feature arrays are materialised first, so the explainer reads a plain column.
+    test = cut_lineage(feats.filter(F.col("split") == "test").select(*KEY, "features"))
     explained = cut_lineage(shap.contributions(test, art.main, job_dir(spark, "shap")))
     names = [n for n, _ in art.state.feature_names()]
     return shap.top_contributions(explained, names, top)
