@@ -16,7 +16,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resaleflow.functions.specs import extract_specs
 from resaleflow.models import boosting as B
 from resaleflow.models import price_models as PM
 from resaleflow.operators.ranking import group_positions

@@ -5,7 +5,6 @@ Each job takes (spark, data_dir) and returns its result DataFrame.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -17,7 +17,6 @@ import datetime as _dt
 import hashlib
 import json
 import logging
-import math
 import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -29,7 +28,6 @@ from pyspark.sql import functions as F
 
 from resaleflow.models import boosting as B
 from resaleflow.models.ridge import RidgeModel, fit_ridge
-from resaleflow.operators.ranking import exact_quantile
 from resaleflow.plans import metrics as M
 from resaleflow.plans import reference_model as RM
 from resaleflow.plans import training_data as TD

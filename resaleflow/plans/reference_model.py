@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from resaleflow.operators.ranking import exact_quantile, exact_quantiles, grouped_percentiles
+from resaleflow.operators.ranking import exact_quantile, grouped_percentiles
 
 Z_CLIP = 12.0
 NOMINAL_COVERAGE = 0.8

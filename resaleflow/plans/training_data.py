@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from resaleflow.functions.specs import extract_specs
 from resaleflow.functions.text import fold
-from resaleflow.operators.ranking import exact_quantile, exact_quantiles, global_positions, grouped_percentiles
+from resaleflow.operators.ranking import exact_quantile, global_positions
 from resaleflow.operators.signals import listing_signals, seller_activity
 
 VAL_FRACTION = 0.15
