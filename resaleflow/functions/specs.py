@@ -56,14 +56,19 @@ def _lit_map(d: dict) -> Column:
 
 
 def model_family(text: Column) -> Column:
-    """Model family of the first model mention in the raw text, or NULL."""
-    gen = F.regexp_extract(text, MODEL_PATTERN, 1)
-    raw_variant = F.regexp_extract(text, MODEL_PATTERN, 2)
+    """Model family of the first model mention in the raw text, or NULL.
+
+    The long text is scanned once for the first mention; generation and
+    variant are then read from that short match.
+    """
+    first = F.regexp_extract(text, MODEL_PATTERN, 0)
+    gen = F.regexp_extract(first, MODEL_PATTERN, 1)
+    raw_variant = F.regexp_extract(first, MODEL_PATTERN, 2)
     variant = F.trim(F.regexp_replace(F.lower(raw_variant), r"(?U)\s+", " "))
     suffix = F.try_element_at(_lit_map(VARIANT_NAMES), variant)
     number = F.when(F.lower(gen) == "se", F.lit("SE")).otherwise(gen)
     family = F.concat(F.lit("iPhone "), number, F.coalesce(F.concat(F.lit(" "), suffix), F.lit("")))
-    return F.when(text.rlike(MODEL_PATTERN), family)
+    return F.when(first != "", family)
 
 
 def model_year(family: Column) -> Column:
@@ -72,12 +77,16 @@ def model_year(family: Column) -> Column:
 
 
 def storage_gb(text: Column) -> Column:
-    """First GB/TB amount that is a real capacity, else a bare capacity, else NULL."""
-    amounts = F.regexp_extract_all(text, F.lit(STORAGE_PATTERN), 1)
-    units = F.regexp_extract_all(text, F.lit(STORAGE_PATTERN), 2)
+    """First GB/TB amount that is a real capacity, else a bare capacity, else NULL.
+
+    All amount matches come from one scan of the text; each short match is
+    then split into number and unit.
+    """
+    matches = F.regexp_extract_all(text, F.lit(STORAGE_PATTERN), 0)
     values = F.transform(
-        amounts,
-        lambda a, i: a.try_cast("int") * F.when(F.lower(F.get(units, i)) == "tb", 1024).otherwise(1),
+        matches,
+        lambda m: F.regexp_extract(m, STORAGE_PATTERN, 1).try_cast("int")
+        * F.when(F.lower(F.regexp_extract(m, STORAGE_PATTERN, 2)) == "tb", 1024).otherwise(1),
     )
     sized = F.filter(values, lambda v: v.isin(*STORAGE_SIZES))
     bare = F.regexp_extract(text, STORAGE_BARE_PATTERN, 1)
