@@ -18,6 +18,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
+#: Byte tables for ``hash_words``: A-Z lower-cased, and also with ASCII punctuation as white space.
+LOWER = _LOWER
+BARE = np.where([b < 128 and not chr(b).isalnum() for b in range(256)], 32, _LOWER).astype(np.uint8)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _MUL = np.uint64(0x9E3779B97F4A7C15)
@@ -51,12 +54,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(column: pa.Array, table: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a text column, and the index of each row's first word (one more entry at the end)."""
     data, offsets = text_bytes(column)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    data = _LOWER[data]
+    data = table[data]
     starts, ends = word_spans(data, offsets)
     return _hash_spans(data, starts, ends - starts), np.searchsorted(starts, offsets)
 
