@@ -128,7 +128,8 @@ def mixed_pieces(docs: DataFrame, **options) -> tuple[DataFrame, DataFrame, Data
     taken = slot_plan(targets, **options).groupBy("source", "block").agg(F.count(F.lit(1)).alias("copies"))
     taken = taken.select(F.col("source").alias("t_source"), F.col("block").alias("t_block"), "copies")
     pieces = block_pieces(document_spans(sizes))
-    pieces = pieces.join(taken, F.col("source").eqNullSafe(F.col("t_source")) & (F.col("block") == F.col("t_block")))
+    # Both sides grow with the corpus but compress so well in the shuffle that one would look small enough to broadcast.
+    pieces = pieces.join(taken.hint("merge"), F.col("source").eqNullSafe(F.col("t_source")) & (F.col("block") == F.col("t_block")))
     return sizes, targets, pieces.select("doc_id", "size", "skip", "words", "copies")
 
 
@@ -139,7 +140,7 @@ def mixture_report(docs: DataFrame) -> DataFrame:
     per_source = targets.select(F.col("source").alias("t_source"), "source_size", "target")
     return (
         sizes.join(per_source, F.col("source").eqNullSafe(F.col("t_source")))
-        .join(taken, "doc_id", "left")
+        .join(taken.hint("merge"), "doc_id", "left")
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
     )
 
