@@ -37,7 +37,9 @@ from resaleflow.llm.words import hash_words, mix, shingles, slices
 FREQUENT = 64
 _MAX_FREQUENT = 1 << 20
 _STAR_ROUNDS = 3
+_MAX_SENT = 1 << 20
 _GAMMA = np.uint64(0x9E3779B97F4A7C15)
+_EVEN = np.uint64(0xFFFFFFFFFFFFFFFE)
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -66,24 +68,26 @@ def _digest(tokens: np.ndarray) -> tuple[int, int]:
     return int(a.view(np.int64)), int(b.view(np.int64))
 
 
-def shingle_profiles(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, two digest columns and the bitmap (NULL without shingles) of every document."""
+def shingle_profiles(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """doc_id, n_shingles, number of rare keys, two digest columns and the bitmap (NULL without shingles) of every document."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches):
         for batch in batches:
             for part in slices(batch):
                 n = part.num_rows
-                size, d1, d2 = np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(n, np.int64)
+                size, rare, d1, d2 = (np.zeros(n, np.int64) for _ in range(4))
                 bits: list = [None] * n
                 for row, tokens in _sets(part):
                     size[row], bits[row] = len(tokens), _bitmap(tokens)
+                    rare[row] = len(np.unique(k := _keys(tokens, shared.value))) - len(np.unique(k[k % np.uint64(2) == 1]))
                     d1[row], d2[row] = _digest(tokens)
                 none = size == 0
-                columns = [part.column("doc_id"), pa.array(size), pa.array(d1, mask=none), pa.array(d2, mask=none),
+                columns = [part.column("doc_id"), pa.array(size), pa.array(rare), pa.array(d1, mask=none), pa.array(d2, mask=none),
                            pa.array(bits, pa.binary())]
-                yield pa.record_batch(columns, names=["doc_id", "n_shingles", "d1", "d2", "bits"])
+                yield pa.record_batch(columns, names=["doc_id", "n_shingles", "rare_keys", "d1", "d2", "bits"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, d1 long, d2 long, bits binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, rare_keys long, d1 long, d2 long, bits binary")
 
 
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
@@ -130,6 +134,7 @@ def _keys(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     With similarity 3/4 or more, at most n/4 shingles of a set of n are not common. The smallest
     common one is thus among the first n/4 + 1. Before the first two neighbouring common ones,
     each common one is followed by one that isn't; that makes n/2 shingles of the set at most.
+    Keys of rare shingles are even, the others odd.
     """
     n = len(tokens)
     if len(frequent):
@@ -137,14 +142,14 @@ def _keys(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
         often = frequent[np.minimum(at, len(frequent) - 1)] == tokens
     else:
         often = np.zeros(n, dtype=bool)
-    rare = tokens[~often][:n // 4 + 1]
+    rare = tokens[~often][:n // 4 + 1] & _EVEN
     n_rare = n - int(often.sum())
     if n_rare > n // 4:
         return rare
     late = tokens[often][:max(0, n // 2 + 2 - n_rare)]
     if n < 8:  # the two neighbours may not exist in very small sets, whose shingles are all keys
-        return np.concatenate([rare, late])
-    return np.concatenate([rare, mix(late[:-1] * _GAMMA + late[1:])])
+        return np.concatenate([rare, late | np.uint64(1)])
+    return np.concatenate([rare, mix(late[:-1] * _GAMMA + late[1:]) | np.uint64(1)])
 
 
 def _buckets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -197,6 +202,23 @@ def _buckets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return rows.select("key", F.explode(members).alias("doc_id"))
 
 
+def _distinct_buckets(members: DataFrame, profiles: DataFrame) -> DataFrame:
+    """(key, doc_id, n, lone) over classes: one key for each different set of members.
+
+    Near copies share hundreds of keys, mostly with the same members, and each would give the same pairs. ``lone`` counts the
+    rare keys that a class shares with no other. Those are shingles that only it has.
+    """
+    members = materialise(members.select("key", F.col("class").alias("doc_id")).distinct())
+    h = [F.xxhash64("doc_id", F.lit(seed)).cast("decimal(38,0)") for seed in (1, 2)]
+    keys = members.groupBy("key").agg(F.count(F.lit(1)).alias("held_by"), F.sum(h[0]).alias("s1"), F.sum(h[1]).alias("s2")).where("held_by > 1")
+    keys = materialise(keys)
+    shared = members.where("key % 2 = 0").join(keys.select("key"), "key").groupBy("doc_id").agg(F.count(F.lit(1)).alias("shared"))
+    one = keys.groupBy("held_by", "s1", "s2").agg(F.min("key").alias("key")).select("key")
+    lone = profiles.join(shared, "doc_id").select("doc_id", F.col("n_shingles").alias("n"), (F.col("rare_keys") - F.col("shared")).alias("lone"))
+    rest = profiles.join(shared, "doc_id", "left_anti").select("doc_id", F.col("n_shingles").alias("n"), F.col("rare_keys").alias("lone"))
+    return members.join(one, "key").join(lone.union(rest), "doc_id").select("key", "doc_id", "n", "lone")
+
+
 def _plausible(pairs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sizes and bitmaps allow a link."""
 
@@ -244,6 +266,8 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     pairs.write.parquet(f"{at}/pairs")
     pairs = spark.read.schema("a long, b long").parquet(f"{at}/pairs")
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    if needed.count() <= _MAX_SENT:  # 16 MB; more ids are joined by a shuffle of the texts
+        needed = F.broadcast(needed)
     docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").write.parquet(f"{at}/texts")
     texts = spark.read.schema("doc_id long, text string").parquet(f"{at}/texts")
     a, b = (texts.select(F.col("doc_id").alias(s), F.col("text").alias(f"{s}_text")) for s in "ab")
@@ -255,33 +279,36 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     component_id is the smallest doc_id that a document reaches over links, its own included.
     """
-    profiles = materialise(shingle_profiles(docs))
+    frequent = frequent_shingles(docs)
+    profiles = materialise(shingle_profiles(docs, frequent))
     classes = profiles.where("n_shingles > 0").groupBy("d1", "d2").agg(F.min("doc_id").alias("class"))
     profiles = materialise(profiles.join(classes, ["d1", "d2"], "left").select(
-        "doc_id", "n_shingles", "bits", F.coalesce("class", "doc_id").alias("class")))
+        "doc_id", "n_shingles", "rare_keys", "bits", F.coalesce("class", "doc_id").alias("class")))
     of_class = profiles.select("doc_id", "class")
     bitmaps = profiles.where(F.col("doc_id") == F.col("class")).select("doc_id", "n_shingles", "bits")
 
-    buckets = _buckets(docs, frequent_shingles(docs)).join(of_class, "doc_id")
-    buckets = materialise(buckets.select("key", F.col("class").alias("doc_id")).distinct())
+    buckets = materialise(_distinct_buckets(_buckets(docs, frequent).join(of_class, "doc_id"), profiles))
     links, groups, turn = None, None, 0
     while True:
         members = buckets.withColumn("component", F.col("doc_id"))
         if groups is not None:
             members = buckets.join(groups, buckets["doc_id"] == groups["node"], "left").select(
-                "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+                *buckets.columns, F.coalesce("component", "doc_id").alias("component"))
         spread = members.groupBy("key").agg(
             F.min("component").alias("lo"), F.max("component").alias("hi"),
-            F.min(F.struct(F.xxhash64("component", F.lit(turn)).alias("h"), "component", "doc_id")).alias("hub"))
-        spread = spread.where("lo < hi").select("key", "hub")
+            F.min(F.struct(F.xxhash64("component", F.lit(turn)).alias("h"), "component", "doc_id", "n", "lone")).alias("hub"))
+        spread = spread.where("lo < hi")
         if turn < _STAR_ROUNDS:
-            pairs = members.join(spread, "key").where(F.col("component") != F.col("hub.component")).select(
-                F.col("hub.doc_id").alias("x"), F.col("doc_id").alias("y"))
+            others = spread.select("key", "hub.*").drop("h")
         else:
-            open_members = members.join(spread.select("key"), "key")
-            other = open_members.select("key", F.col("doc_id").alias("y"), F.col("component").alias("other"))
-            pairs = open_members.join(other, "key").where("component < other").select(F.col("doc_id").alias("x"), "y")
-        pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+            members = members.join(spread.select("key"), "key")
+            others = members
+        others = others.select("key", *[F.col(c).alias(f"o_{c}") for c in ("doc_id", "n", "lone", "component")])
+        # Links need 7 times the shingles not in common to be at most the sum of the sizes.
+        may_link = "7 * (lone + o_lone) <= n + o_n and 4 * least(n, o_n) >= 3 * greatest(n, o_n)"
+        apart = "component <> o_component" if turn < _STAR_ROUNDS else "component < o_component"
+        pairs = members.join(others, "key").where(f"{apart} and {may_link}")
+        pairs = pairs.select(F.least("doc_id", "o_doc_id").alias("a"), F.greatest("doc_id", "o_doc_id").alias("b")).distinct()
         found = materialise(_verified(_plausible(pairs, bitmaps), docs))
         links = found if links is None else links.union(found)
         groups = components(links)
