@@ -294,12 +294,14 @@ def near_copies(docs: DataFrame) -> DataFrame:
         if groups is not None:
             members = buckets.join(groups, buckets["doc_id"] == groups["node"], "left").select(
                 *buckets.columns, F.coalesce("component", "doc_id").alias("component"))
+        # Near copies made from one text are often more like it than like each other. It has the fewest shingles of its own.
+        first = F.col("lone") / F.col("n") if turn == 0 else F.lit(0.0)
         spread = members.groupBy("key").agg(
             F.min("component").alias("lo"), F.max("component").alias("hi"),
-            F.min(F.struct(F.xxhash64("component", F.lit(turn)).alias("h"), "component", "doc_id", "n", "lone")).alias("hub"))
+            F.min(F.struct(first.alias("f"), F.xxhash64("component", F.lit(turn)).alias("h"), "component", "doc_id", "n", "lone")).alias("hub"))
         spread = spread.where("lo < hi")
         if turn < _STAR_ROUNDS:
-            others = spread.select("key", "hub.*").drop("h")
+            others = spread.select("key", "hub.*").drop("f", "h")
         else:
             members = members.join(spread.select("key"), "key")
             others = members
