@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from resaleflow.session import shared_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
-SINGLE_TASK_LIMIT = 1_000_000  # values one exact percentile aggregate may buffer
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -80,10 +79,6 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[flo
     n = vals.count()
     if n == 0:
         return [None for _ in probs]
-    if n <= SINGLE_TASK_LIMIT:
-        # Below the checked bound, one exact aggregate holds at most n values.
-        got = vals.agg(F.percentile("v", [float(p) for p in probs]).alias("q")).first()["q"]
-        return [float(v) for v in got]
     wanted = set()
     spots = []
     for p in probs:
