@@ -203,7 +203,11 @@ def decode(data: bytes, n_ids: int) -> np.ndarray:
         recent = model.known[i] - model.refreshed[i]
         late = model.refreshed[i] + room // np.maximum(_ROOM // np.maximum(recent, 1), 1)
         slot[i] = np.where(kind[i] == _BY_0, model.slots[i, np.minimum(room, _ROOM - 1)], np.minimum(late, BLOCK - 1))
+        if slot.min() < 0 or slot.max() >= BLOCK:
+            raise ValueError("damaged code")
         start, size = model.interval(n, kind, slot)
+        if not size.all():
+            raise ValueError("damaged code")
         code[:n] -= unit * start
         span[:n] = unit * size
         small = np.flatnonzero(span[:n] < _TOP)
