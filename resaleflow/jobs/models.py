@@ -1,8 +1,8 @@
 """Runnable model jobs: fits, tuning, importances, training run, artifacts and scans.
 
-Each job takes (spark, data_dir). Jobs that need trained models load the
-artifacts saved for the same inputs and settings, training them once when
-they do not exist yet.
+Each job takes (spark, data_dir). A job about one model trains that model alone.
+The deal jobs load the artifacts saved for the same inputs and settings, training
+them once when they do not exist yet.
 """
 
 from __future__ import annotations
@@ -12,12 +12,12 @@ import json
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resaleflow.models import boosting as B
 from resaleflow.models import price_models as PM
+from resaleflow.models import shap
 from resaleflow.operators.ranking import group_positions
 from resaleflow.operators.risk import assess_risk
 from resaleflow.plans import listings as L
@@ -34,76 +34,69 @@ BATCH = ["query_model", "query_city"]
 GRID = {"n_trees": (300, 500), "depth": (4, 6), "learning_rate": (0.03, 0.05, 0.1)}
 
 
-def _eval_rows(spark: SparkSession, data_dir: str) -> tuple[TrainingContext, PM.Artifacts, DataFrame]:
+def _fitted(spark: SparkSession, data_dir: str, *configs: B.BoostConfig) -> tuple[DataFrame, list[str], list[B.Ensemble]]:
+    """All split rows with features, the feature names, and one model per setting fitted on train, side by side."""
     ctx = TrainingContext(spark, data_dir)
-    art = PM.ensure_artifacts(spark, data_dir)
-    feats = TD.feature_columns(ctx.engineered, art.state)
-    return ctx, art, feats
+    rows = PM.training_rows(ctx)
+    train = rows.filter(F.col("split") == "train")
+    with ThreadPoolExecutor(max_workers=len(configs)) as pool:
+        found = list(pool.map(lambda cfg: B.fit(train, cfg), configs))
+    return rows, [n for n, _ in ctx.state.feature_names()], found
 
 
 def fit_ridge_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intercept and per-feature coefficients of the weighted ridge baseline."""
     ctx = TrainingContext(spark, data_dir)
-    train = PM.with_vectors(ctx.features.filter(F.col("split") == "train"))
-    model = PM.fit_ridge(train, label="y")
+    model = PM.fit_ridge(PM.training_rows(ctx).filter(F.col("split") == "train"), label="y")
     names = [n for n, _ in ctx.state.feature_names()]
     rows = [("(intercept)", float(model.intercept))] + [(n, float(c)) for n, c in zip(names, model.coef)]
     return spark.createDataFrame(rows, "name string, coef double")
 
 
-def _point_predictions(spark: SparkSession, data_dir: str, which: str) -> DataFrame:
-    _, art, feats = _eval_rows(spark, data_dir)
-    model = art.main if which == "main" else art.challenger
-    rows = feats.filter(F.col("split").isin("val", "test")).withColumn("fv", array_to_vector("features"))
-    if model is None:
-        return spark.createDataFrame([], "source string, listing_id string, split string, predicted_price double")
-    z = B.score(model, rows, "z")
+def _point_predictions(spark: SparkSession, data_dir: str, cfg: B.BoostConfig) -> DataFrame:
+    rows, _, (model,) = _fitted(spark, data_dir, cfg)
+    z = B.score(model, rows.filter(F.col("split").isin("val", "test")), "z")
     return z.select(*KEY, "split", decode_point(F.col("z")).alias("predicted_price"))
 
 
 def fit_boosted_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main boosted model predictions for validation and test rows."""
-    return _point_predictions(spark, data_dir, "main")
+    return _point_predictions(spark, data_dir, B.MAIN)
 
 
 def fit_challenger_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Challenger boosted model predictions for validation and test rows."""
-    return _point_predictions(spark, data_dir, "challenger")
+    return _point_predictions(spark, data_dir, B.CHALLENGER)
 
 
 def fit_quantile_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log-space 10th and 90th percentile bounds of every split row."""
-    _, art, feats = _eval_rows(spark, data_dir)
-    x = feats.withColumn("fv", array_to_vector("features"))
-    x = B.score(art.q_high, B.score(art.q_low, x, "z_low"), "z_high")
-    return x.select(*KEY, "split", "z_low", "z_high")
+    rows, _, (low, high) = _fitted(spark, data_dir, *(B.QUANTILE.replace(alpha=a) for a in (0.1, 0.9)))
+    return B.score(high, B.score(low, rows, "z_low"), "z_high").select(*KEY, "split", "z_low", "z_high")
 
 
-def tune_boosted_grid(spark: SparkSession, data_dir: str, grid: dict = GRID, parallelism: int | None = None) -> DataFrame:
-    """Mean fold MAE (log space) of each grid setting, ranked; the best is refit on train.
+def tune_boosted_grid(spark: SparkSession, data_dir: str, grid: dict = GRID, parallelism: int = 8) -> DataFrame:
+    """Mean fold MAE (log space) of each grid setting, ranked; the best is refit on train and saved.
 
     One fit per (depth, rate, fold) at the largest tree count serves every tree
-    count of the grid: MLlib evaluates the error after each iteration, and
-    the first k trees of a boosted run are the k-tree model.
+    count of the grid, since the first k trees of a boosted run are the k-tree model.
     """
-    ctx = TrainingContext(spark, data_dir)
-    data = cut_lineage(PM.with_vectors(ctx.features.filter(F.col("split") == "train")).select(
-        *KEY, "pos", "fv", "y", "sample_weight"))
+    data = PM.training_rows(TrainingContext(spark, data_dir)).filter(F.col("split") == "train")
     folds = cut_lineage(TD.cv_folds(data))
-    max_trees = max(grid["n_trees"])
     jobs = [(d, lr, f) for d in grid["depth"] for lr in grid["learning_rate"] for f in (1, 2, 3)]
 
     def run(job):
         d, lr, f = job
-        cfg = B.MAIN.replace(n_trees=max_trees, depth=d, learning_rate=lr)
-        tr = folds.filter((F.col("fold") == f) & (F.col("role") == "train")).drop("fold", "role")
-        te = folds.filter((F.col("fold") == f) & (F.col("role") == "test")).drop("fold", "role")
-        model = B.fit_point_model(tr, cfg)
-        errs = model.evaluateEachIteration(te.withColumn("sample_weight", F.lit(1.0)), "absolute")
-        return job, {n: float(errs[n - 1]) for n in grid["n_trees"]}
-
-    # Each fit is a chain of small Spark jobs, so running them side by side overlaps their latency.
-    with ThreadPoolExecutor(max_workers=parallelism or len(jobs)) as pool:
+        part = folds.filter(F.col("fold") == f)
+        cfg = B.MAIN.replace(n_trees=max(grid["n_trees"]), depth=d, learning_rate=lr)
+        model = B.fit(part.filter(F.col("role") == "train"), cfg)
+        scored = part.filter(F.col("role") == "test")
+        for n in grid["n_trees"]:
+            scored = B.score(model.first(n), scored, f"z{n}")
+        errors = scored.agg(*(F.avg(F.abs(F.col(f"z{n}") - F.col("y"))).alias(str(n)) for n in grid["n_trees"])).first()
+        return job, {n: errors[str(n)] for n in grid["n_trees"]}
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(pool.map(run, jobs))
     rows = []
     for n in grid["n_trees"]:
@@ -115,16 +108,14 @@ def tune_boosted_grid(spark: SparkSession, data_dir: str, grid: dict = GRID, par
     ranked = [(n, d, lr, m, i + 1) for i, (n, d, lr, m) in enumerate(rows)]
     best = ranked[0]
     best_cfg = B.MAIN.replace(n_trees=best[0], depth=best[1], learning_rate=best[2])
-    refit = B.fit_point_model(data, best_cfg)
-    refit.write().overwrite().save(os.path.join(job_dir(spark, "tuned-model"), "model"))
+    B.fit(data, best_cfg).save(spark, os.path.join(job_dir(spark, "tuned-model"), "model"))
     return spark.createDataFrame(ranked, "n_trees int, depth int, learning_rate double, mean_mae double, rank int")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most important features of the main model."""
-    art = PM.ensure_artifacts(spark, data_dir)
-    names = [n for n, _ in art.state.feature_names()]
-    return spark.createDataFrame(B.importances(art.main, names, 20), "rank int, name string, importance double")
+    _, names, (model,) = _fitted(spark, data_dir, B.MAIN)
+    return spark.createDataFrame(B.importances(model, names, 20), "rank int, name string, importance double")
 
 
 def train_price_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -133,27 +124,18 @@ def train_price_models(spark: SparkSession, data_dir: str, out_dir: str | None =
     return run.metrics
 
 
-def model_artifact_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-row predictions from reloaded artifacts, flagged when equal to the in-memory ones."""
-    _, art, feats = _eval_rows(spark, data_dir)
-    test = feats.filter(F.col("split") == "test")
-    before = PM.predict(art, test).select(*KEY, F.col("predicted_price").alias("p0"),
-                                          F.col("price_low").alias("l0"), F.col("price_high").alias("h0"))
-    before = cut_lineage(before)
-    path = os.path.join(job_dir(spark, "roundtrip"), "artifacts")
-    art.save(path)
+def model_artifact_roundtrip(spark: SparkSession, data_dir: str, **configs: B.BoostConfig) -> DataFrame:
+    """Test-row predictions from artifacts reloaded in a new session, flagged when equal to the freshly trained ones."""
+    path = job_dir(spark, "roundtrip")
+    run = PM.train_price_models(TrainingContext(spark, data_dir), os.path.join(path, "artifacts"), **configs)
+    test = run.predictions.filter(F.col("split") == "test").select(*KEY, "features")
+    prices = ["predicted_price", "price_low", "price_high"]
+    before = PM.predict(run.artifacts, test).withColumn("_before", F.struct(*prices)).drop(*prices)
+    before.select(*KEY, "features", "_before").write.parquet(os.path.join(path, "before"))
     fresh = spark.newSession()
-    loaded = PM.Artifacts.load(fresh, path)
-    unfitted = TD.FeatureState()
-    try:
-        TD.impute(test, unfitted)
-        raise AssertionError("transforming before fitting must fail")
-    except RuntimeError:
-        pass
-    after = PM.predict(loaded, test.select(*KEY, "features")).select(*KEY, "predicted_price", "price_low", "price_high")
-    j = after.join(before, KEY)
-    same = (F.col("predicted_price") == F.col("p0")) & (F.col("price_low") == F.col("l0")) & (F.col("price_high") == F.col("h0"))
-    return j.select(*KEY, "predicted_price", "price_low", "price_high", same.alias("same"))
+    after = PM.predict(PM.Artifacts.load(fresh, os.path.join(path, "artifacts")),
+                       fresh.read.parquet(os.path.join(path, "before")))
+    return after.select(*KEY, *prices, (F.struct(*prices) == F.col("_before")).alias("same"))
 
 
 def _model_scored(art: PM.Artifacts, rows: DataFrame, batch_cols) -> DataFrame:
@@ -211,12 +193,6 @@ def analyze_listing_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_contributions(spark: SparkSession, data_dir: str, top: int = 12) -> DataFrame:
-    """Features with the largest mean absolute Tree SHAP contribution over all test rows."""
-    from resaleflow.models import shap
-
-    _, art, feats = _eval_rows(spark, data_dir)
-    # The feature arrays are materialised first, so the explainer reads a plain column.
-    test = cut_lineage(feats.filter(F.col("split") == "test").select(*KEY, "features"))
-    explained = cut_lineage(shap.contributions(test, art.main, job_dir(spark, "shap")))
-    names = [n for n, _ in art.state.feature_names()]
-    return shap.top_contributions(explained, names, top)
+    """Features with the largest mean absolute Shapley contribution over all test rows."""
+    rows, names, (model,) = _fitted(spark, data_dir, B.MAIN)
+    return shap.top_contributions(shap.contributions(rows.filter(F.col("split") == "test"), model), names, top)

@@ -2,10 +2,10 @@
 
 ``train_price_models`` builds the corpus, splits it out of time, fits the
 feature state on train, fits ridge, the main and challenger boosted models and
-the two quantile models (the four boosted fits run concurrently as separate
-Spark jobs), calibrates the interval on validation and scores val and test.
+the two quantile models (the four boosted fits run side by side), calibrates the
+interval on validation and scores val and test.
 
-Artifacts (feature state, ridge, MLlib models, offset, report) are written
+Artifacts (feature state, ridge, boosted models, offset, report) are written
 under one folder. Scoring jobs load them; when no artifacts exist for the
 same inputs and settings yet, they are trained once and saved, so several
 jobs over the same tables share one training run.
@@ -21,8 +21,6 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,40 +42,44 @@ INPUT_TABLES = ("listing_snapshots", "price_csv_files", "resale_rows", "source_w
 
 @dataclass
 class Artifacts:
-    """Everything needed to score new listings."""
+    """Everything needed to score new listings.
+
+    Without quantile models the interval is the point score plus or minus ``band``.
+    """
 
     state: TD.FeatureState
     ridge: RidgeModel
-    main: GBTRegressionModel
-    challenger: GBTRegressionModel | None
-    q_low: GBTRegressionModel
-    q_high: GBTRegressionModel
+    main: B.Ensemble
+    challenger: B.Ensemble | None
+    q_low: B.Ensemble | None
+    q_high: B.Ensemble | None
+    band: float
     offset: float
 
-    def save(self, path: str) -> None:
-        spark = SparkSession.getActiveSession()
-        meta = {"state": self.state.to_json(), "ridge": self.ridge.to_json(), "offset": self.offset,
-                "has_challenger": self.challenger is not None}
+    def _models(self) -> dict[str, B.Ensemble]:
+        named = {"main": self.main, "challenger": self.challenger, "q_low": self.q_low, "q_high": self.q_high}
+        return {name: model for name, model in named.items() if model is not None}
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        models = self._models()
+        meta = {"state": self.state.to_json(), "ridge": self.ridge.to_json(), "band": self.band, "offset": self.offset,
+                "models": list(models)}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
             os.path.join(path, "meta"))
-        self.main.write().overwrite().save(os.path.join(path, "main"))
-        if self.challenger is not None:
-            self.challenger.write().overwrite().save(os.path.join(path, "challenger"))
-        self.q_low.write().overwrite().save(os.path.join(path, "q_low"))
-        self.q_high.write().overwrite().save(os.path.join(path, "q_high"))
+        for name, model in models.items():
+            model.save(spark, os.path.join(path, name))
         spark.createDataFrame([("ok",)], "done string").coalesce(1).write.mode("overwrite").text(
             os.path.join(path, "_complete"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Artifacts":
         meta = json.loads(spark.read.text(os.path.join(path, "meta")).first()[0])
+        models = {name: B.Ensemble.load(spark, os.path.join(path, name)) for name in meta["models"]}
         return cls(
             state=TD.FeatureState.from_json(meta["state"]),
             ridge=RidgeModel.from_json(meta["ridge"]),
-            main=GBTRegressionModel.load(os.path.join(path, "main")),
-            challenger=GBTRegressionModel.load(os.path.join(path, "challenger")) if meta["has_challenger"] else None,
-            q_low=GBTRegressionModel.load(os.path.join(path, "q_low")),
-            q_high=GBTRegressionModel.load(os.path.join(path, "q_high")),
+            **{name: models.get(name) for name in ("main", "challenger", "q_low", "q_high")},
+            band=float(meta["band"]),
             offset=float(meta["offset"]),
         )
 
@@ -93,19 +95,19 @@ def artifacts_path(spark: SparkSession, data_dir: str, configs=(B.MAIN, B.CHALLE
     """Artifact folder keyed by the input tables (path, size, modification time) and model settings."""
     h = hashlib.sha1()
     for t in INPUT_TABLES:
-        p = os.path.join(data_dir, f"{t}.parquet")
-        h.update(os.path.abspath(p).encode())
-        for root, _, files in os.walk(p) if os.path.isdir(p) else [(os.path.dirname(p), [], [os.path.basename(p)])]:
-            for f in sorted(files):
-                st = os.stat(os.path.join(root, f))
-                h.update(f"{f}:{st.st_size}:{int(st.st_mtime)}".encode())
+        # Without the content column, only the file listing is read.
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .load(os.path.join(data_dir, f"{t}.parquet")).select("path", "length", "modificationTime"))
+        for f in sorted(files.collect()):
+            h.update(repr(tuple(f)).encode())
     h.update(repr(configs).encode())
     return os.path.join(shared_dir(spark), "artifacts", h.hexdigest()[:16])
 
 
-def with_vectors(df: DataFrame) -> DataFrame:
-    """Add ``fv`` (an MLlib vector of ``features``) and ``y = ln(1 + price)``."""
-    return df.withColumn("fv", array_to_vector("features")).withColumn("y", F.log1p(F.col("price").cast("double")))
+def training_rows(ctx: TrainingContext) -> DataFrame:
+    """Every split row with its features, ``y = ln(1 + price)`` and weight, computed once."""
+    return cut_lineage(ctx.features.select(*KEY, "split", "pos", "price", "features", "sample_weight",
+                                           F.log1p(F.col("price").cast("double")).alias("y")))
 
 
 def decode_scores(df: DataFrame, offset: float, point: str = "z_point", low: str = "z_low", high: str = "z_high") -> DataFrame:
@@ -113,13 +115,17 @@ def decode_scores(df: DataFrame, offset: float, point: str = "z_point", low: str
     return df.withColumns(RM.decode_interval(F.col(point), F.col(low), F.col(high), offset))
 
 
+def with_scores(art: Artifacts, features: DataFrame) -> DataFrame:
+    """Add the log-space scores ``z_point``, ``z_low`` and ``z_high`` for rows with a ``features`` array."""
+    x = B.score(art.main, features, "z_point")
+    if art.q_low is None or art.q_high is None:
+        return x.withColumns({"z_low": F.col("z_point") - art.band, "z_high": F.col("z_point") + art.band})
+    return B.score(art.q_high, B.score(art.q_low, x, "z_low"), "z_high")
+
+
 def predict(art: Artifacts, features: DataFrame) -> DataFrame:
     """Main-model price and calibrated interval for rows with a ``features`` array."""
-    x = features.withColumn("fv", array_to_vector("features"))
-    x = B.score(art.main, x, "z_point")
-    x = B.score(art.q_low, x, "z_low")
-    x = B.score(art.q_high, x, "z_high")
-    return decode_scores(x, art.offset).drop("fv")
+    return decode_scores(with_scores(art, features), art.offset)
 
 
 @dataclass
@@ -130,60 +136,59 @@ class TrainingRun:
     report: dict
 
 
-def train_price_models(ctx: TrainingContext, out_dir: str | None = None) -> TrainingRun:
-    """Run the whole training job; saves artifacts and a JSON report under ``out_dir``."""
+def train_price_models(ctx: TrainingContext, out_dir: str | None = None, main: B.BoostConfig = B.MAIN,
+                       challenger: B.BoostConfig = B.CHALLENGER, quantile: B.BoostConfig = B.QUANTILE) -> TrainingRun:
+    """Run the whole training job; saves artifacts and a JSON report under ``out_dir``.
+
+    A challenger that fails is left out. If the quantile models fail, the interval is
+    the main model's score plus or minus 1.2816 standard deviations of its residuals.
+    """
     spark = ctx.spark
     n_corpus = ctx.corpus.count()
     if n_corpus < MIN_CORPUS_ROWS:
         raise ValueError(f"training corpus has {n_corpus} rows; at least {MIN_CORPUS_ROWS} are needed")
-    out_dir = out_dir or artifacts_path(spark, ctx.data_dir)
+    out_dir = out_dir or artifacts_path(spark, ctx.data_dir, (main, challenger, quantile))
     ctx.corpus.write.mode("overwrite").parquet(os.path.join(out_dir, "corpus"))
-    data = with_vectors(ctx.features).select(*KEY, "split", "price", "features", "fv", "y", "sample_weight")
-    data = cut_lineage(data)
-    train = data.filter(F.col("split") == "train").cache()
+    data = training_rows(ctx)
+    train = data.filter(F.col("split") == "train")
     ridge = fit_ridge(train, label="y")
 
     notes: dict = {}
 
-    def fit_challenger():
+    def optional(name: str, cfg: B.BoostConfig) -> B.Ensemble | None:
         try:
-            return B.fit_point_model(train, B.CHALLENGER)
+            return B.fit(train, cfg)
         except Exception as exc:
-            notes["challenger_error"] = f"{type(exc).__name__}: {exc}"
-            log.warning("challenger model failed: %s", exc)
+            notes[f"{name}_error"] = f"{type(exc).__name__}: {exc}"
+            log.warning("%s model failed: %s", name, exc)
             return None
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        f_main = pool.submit(B.fit_point_model, train, B.MAIN)
-        f_chal = pool.submit(fit_challenger)
-        f_lo = pool.submit(B.fit_quantile_model, train, 0.1)
-        f_hi = pool.submit(B.fit_quantile_model, train, 0.9)
-        main, challenger, q_lo, q_hi = f_main.result(), f_chal.result(), f_lo.result(), f_hi.result()
-
-    scored = B.score(main, data, "z_point")
-    scored = B.score(q_lo, scored, "z_low")
-    scored = B.score(q_hi, scored, "z_high")
-    scored = scored.withColumn("z_ridge", ridge.score(F.col("features")))
-    if challenger is not None:
-        scored = B.score(challenger, scored, "z_chal")
-    scored = cut_lineage(scored.drop("fv"))
-    val = scored.filter(F.col("split") == "val")
-    _, _, offset = RM.conformal_offset(val, "z_low", "z_high")
-    art = Artifacts(ctx.state, ridge, main, challenger, q_lo, q_hi, offset)
-    preds = decode_scores(scored, offset)
-    metrics = training_metrics(preds, challenger is not None)
+        point = pool.submit(B.fit, train, main)
+        others = [pool.submit(optional, name, cfg) for name, cfg in (
+            ("challenger", challenger), ("q_low", quantile.replace(alpha=0.1)), ("q_high", quantile.replace(alpha=0.9)))]
+        art = Artifacts(ctx.state, ridge, point.result(), *(f.result() for f in others), band=0.0, offset=0.0)
+    _, _, art.band = RM.residual_band(B.score(art.main, train, "z50"))
+
+    scored = with_scores(art, data).withColumn("z_ridge", ridge.score(F.col("features")))
+    if art.challenger is not None:
+        scored = B.score(art.challenger, scored, "z_chal")
+    scored = cut_lineage(scored)
+    _, _, art.offset = RM.conformal_offset(scored.filter(F.col("split") == "val"), "z_low", "z_high")
+    preds = decode_scores(scored, art.offset)
+    metrics = training_metrics(preds, art.challenger is not None)
     names = [n for n, _ in ctx.state.feature_names()]
     counts = {r["split"]: r["count"] for r in data.groupBy("split").count().collect()}
     report = {
         "generated_at": _dt.datetime.now(_dt.timezone.utc).isoformat(timespec="seconds"),
         "rows": {"corpus": n_corpus, **counts},
         "n_features": len(names),
-        "offset": offset,
+        "offset": art.offset,
         "metrics": [r.asDict() for r in metrics.collect()],
-        "top_features": [{"rank": r, "name": n, "importance": v} for r, n, v in B.importances(main, names, 20)],
+        "top_features": [{"rank": r, "name": n, "importance": v} for r, n, v in B.importances(art.main, names, 20)],
         **notes,
     }
-    art.save(out_dir)
+    art.save(spark, out_dir)
     spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.mode("overwrite").text(
         os.path.join(out_dir, "report"))
     return TrainingRun(art, metrics, preds, report)
