@@ -141,7 +141,8 @@ def model_artifact_roundtrip(spark: SparkSession, data_dir: str, **configs: B.Bo
 def _model_scored(art: PM.Artifacts, rows: DataFrame, batch_cols) -> DataFrame:
     """Specs, features with seller counts in ``batch_cols``, model prices, risk and deal columns."""
     eng = TD.engineered(rows, batch_cols)
-    feats = TD.feature_columns(eng, art.state)
+    # Every model reads the features, so they are computed and written once.
+    feats = cut_lineage(TD.feature_columns(eng, art.state))
     priced = PM.predict(art, feats)
     return assess_risk(priced)
 

@@ -150,16 +150,10 @@ def group_positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
     """
     g = list(group_cols)
     ordered = global_positions(df, [*g, *order_cols], "_gpos")
-    counts = ordered.groupBy(*g).agg(F.min("_gpos").alias("_start"))
-    side = F.broadcast(counts) if _small(counts) else counts
+    side = ordered.groupBy(*g).agg(F.min("_gpos").alias("_start"))
     cond = None
     for c in g:
         e = ordered[c].eqNullSafe(side[c])
         cond = e if cond is None else cond & e
     out = ordered.join(side, cond, "inner").select(ordered["*"], side["_start"])
     return out.withColumn(name, (F.col("_gpos") - F.col("_start") + 1).cast("int")).drop("_gpos", "_start")
-
-
-def _small(df: DataFrame, limit: int = 100_000) -> bool:
-    """True when ``df`` has at most ``limit`` rows (checked with a bounded count)."""
-    return df.limit(limit + 1).count() <= limit
