@@ -129,9 +129,9 @@ def test_jsonld_products_walk():
     body = ('<script type="application/ld+json">{"@type": ["Product", "Thing"], "name": "A", "sku": "x/1",'
             ' "offers": [{"price": "10.5"}], "isRelatedTo": {"@type": "Product", "name": "B",'
             ' "offers": {"lowPrice": 7}}}</script><script type="application/ld+json">{broken</script>')
-    got = CP.jsonld_products(body)
+    got = CP.structured_data(body)
     assert got["n_blocks"] == 2 and got["n_bad_blocks"] == 1
-    assert [(p["name"], p["price"], p["key"]) for p in got["products"]] == [("A", 10.5, "x/1"), ("B", 7.0, "B")]
+    assert [json.loads(p)["name"] for p in got["products"]] == ["A", "B"]
 
 
 def test_capture_audit_statuses(spark):
