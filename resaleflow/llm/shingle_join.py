@@ -206,7 +206,8 @@ def _distinct_buckets(members: DataFrame, profiles: DataFrame) -> DataFrame:
     """(key, doc_id, n, lone) over classes: one key for each different set of members.
 
     Near copies share hundreds of keys, mostly with the same members, and each would give the same pairs. ``lone`` counts the
-    rare keys that a class shares with no other. Those are shingles that only it has.
+    rare keys that a class shares with no other. Other texts may hold these shingles beyond their own keys, so it only hints at
+    how much of a text is its own, and rules out no link.
     """
     members = materialise(members.select("key", F.col("class").alias("doc_id")).distinct())
     h = [F.xxhash64("doc_id", F.lit(seed)).cast("decimal(38,0)") for seed in (1, 2)]
@@ -298,16 +299,15 @@ def near_copies(docs: DataFrame) -> DataFrame:
         first = F.col("lone") / F.col("n") if turn == 0 else F.lit(0.0)
         spread = members.groupBy("key").agg(
             F.min("component").alias("lo"), F.max("component").alias("hi"),
-            F.min(F.struct(first.alias("f"), F.xxhash64("component", F.lit(turn)).alias("h"), "component", "doc_id", "n", "lone")).alias("hub"))
+            F.min(F.struct(first.alias("f"), F.xxhash64("component", F.lit(turn)).alias("h"), "component", "doc_id", "n")).alias("hub"))
         spread = spread.where("lo < hi")
         if turn < _STAR_ROUNDS:
             others = spread.select("key", "hub.*").drop("f", "h")
         else:
             members = members.join(spread.select("key"), "key")
             others = members
-        others = others.select("key", *[F.col(c).alias(f"o_{c}") for c in ("doc_id", "n", "lone", "component")])
-        # Links need 7 times the shingles not in common to be at most the sum of the sizes.
-        may_link = "7 * (lone + o_lone) <= n + o_n and 4 * least(n, o_n) >= 3 * greatest(n, o_n)"
+        others = others.select("key", *[F.col(c).alias(f"o_{c}") for c in ("doc_id", "n", "component")])
+        may_link = "4 * least(n, o_n) >= 3 * greatest(n, o_n)"
         apart = "component <> o_component" if turn < _STAR_ROUNDS else "component < o_component"
         pairs = members.join(others, "key").where(f"{apart} and {may_link}")
         pairs = pairs.select(F.least("doc_id", "o_doc_id").alias("a"), F.greatest("doc_id", "o_doc_id").alias("b")).distinct()

@@ -57,5 +57,17 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, _, c in want if i == c}
 
 
+def test_copies_with_appended_words_are_linked(spark):
+    # Made-up texts, each with a copy that has one word or a few more.
+    rng = random.Random(8)
+    texts = []
+    for n, more in [(8, 1)] * 40 + [(10, 1)] * 40 + [(90, 20)] * 10:
+        words = [f"w{rng.randrange(10**6)}" for _ in range(n + more)]
+        texts += [" ".join(words[:n]), " ".join(words)]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in near_copies(docs).collect()} == _expected(rows)
+
+
 def test_empty_table(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
