@@ -147,9 +147,11 @@ def _keys(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     if n_rare > n // 4:
         return rare
     late = tokens[often][:max(0, n // 2 + 2 - n_rare)]
-    if n < 8:  # the two neighbours may not exist in very small sets, whose shingles are all keys
-        return np.concatenate([rare, late | np.uint64(1)])
-    return np.concatenate([rare, mix(late[:-1] * _GAMMA + late[1:]) | np.uint64(1)])
+    # The two neighbours may not exist in sets of under 8, so these have single shingles as keys. Sets of 8 and 9 can be linked
+    # with smaller and with larger ones and have both kinds.
+    single = late | np.uint64(1) if n < 10 else late[:0]
+    pairs = mix(late[:-1] * _GAMMA + late[1:]) | np.uint64(1) if n >= 8 else late[:0]
+    return np.concatenate([rare, single, pairs])
 
 
 def _buckets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:

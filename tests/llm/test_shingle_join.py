@@ -69,5 +69,18 @@ def test_copies_with_appended_words_are_linked(spark):
     assert {tuple(r) for r in near_copies(docs).collect()} == _expected(rows)
 
 
+def test_short_versions_of_a_widespread_notice_are_linked(spark):
+    # Made-up notices that many longer texts quote, so all their shingles are frequent.
+    rng = random.Random(9)
+    texts = []
+    for n, more in [(10, 2), (11, 1), (11, 2), (10, 2), (11, 2)]:
+        words = [f"w{rng.randrange(10**6)}" for _ in range(n + more)]
+        texts += [" ".join(words[:n]), " ".join(words)]
+        texts += [" ".join(words + [f"w{rng.randrange(10**6)}" for _ in range(40)]) for _ in range(80)]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert {tuple(r) for r in near_copies(docs).collect()} == _expected(rows)
+
+
 def test_empty_table(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
