@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resaleflow.llm import decontaminate, languages, mixing, shingle_join, text_likelihood, text_quality, token_files, top_inner_products, toxicity, warc
+from resaleflow.llm import collocations, decontaminate, languages, licenses, mixing, shingle_join, text_likelihood, text_quality, token_files, top_inner_products, toxicity, warc, whitening
 from resaleflow.session import job_dir
 
 
@@ -87,3 +87,18 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark passage, word for word or reworded, with the passage."""
     return decontaminate.find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes, and where."""
+    return licenses.license_report(_table(spark, data_dir, "documents"))
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together most unusually often."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on up to 32 uncorrelated axes of equal variance."""
+    return whitening.whiten(whitening.integer_vectors(_table(spark, data_dir, "embeddings")))

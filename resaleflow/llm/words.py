@@ -61,7 +61,7 @@ def hash_words(column: pa.Array, table: np.ndarray = LOWER) -> tuple[np.ndarray,
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     data = table[data]
     starts, ends = word_spans(data, offsets)
-    return _hash_spans(data, starts, ends - starts), np.searchsorted(starts, offsets)
+    return hash_spans(data, starts, ends - starts), np.searchsorted(starts, offsets)
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +78,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(opens), np.flatnonzero(closes) + 1
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash byte spans eight bytes at a time; the few very long ones go through a library hash."""
     padded = np.zeros((len(data) // 8 + 3) * 8, dtype=np.uint8)
     padded[:len(data)] = data
