@@ -133,6 +133,13 @@ def _count_overlaps(left: np.ndarray, rest: np.ndarray, frequent: FrequentPhrase
     return tuple(np.concatenate(x) for x in zip(*parts))
 
 
+def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the key of each counted phrase before its parts."""
+    for batch in batches:
+        left, rest = (batch.column(c).to_numpy().view(np.uint64) for c in ("left", "rest"))
+        yield pa.record_batch([_long(_key(left, rest)), *batch.columns], names=["key", *batch.schema.names])
+
+
 def _longer_phrases(texts: DataFrame, shorter: DataFrame, length: int, least: int) -> DataFrame:
     """All phrases of ``length`` words that occur ``least`` times, from those of one word less."""
     sent = texts.sparkSession.sparkContext.broadcast(FrequentPhrases.of(shorter))
@@ -147,10 +154,10 @@ def _longer_phrases(texts: DataFrame, shorter: DataFrame, length: int, least: in
                 known = frequent.may_hold(keys)
                 at = np.flatnonzero(known[:-1] & known[1:] & (piece[:len(keys) - 1] == piece[length - 1:])) if len(keys) > 1 else np.zeros(0, np.int64)
                 left, rest, n = _count_overlaps(keys[at], keys[at + 1], frequent)
-                yield pa.record_batch([_long(_key(left, rest)), _long(left), _long(rest), pa.array(n)], names=["key", "left", "rest", "n"])
+                yield pa.record_batch([_long(left), _long(rest), pa.array(n)], names=["left", "rest", "n"])
 
-    counts = texts.mapInArrow(run, "key long, left long, rest long, n long").groupBy("key", "left", "rest").agg(F.sum("n").alias("n"))
-    counts = counts.where(F.col("n") >= least)
+    counts = texts.mapInArrow(run, "left long, rest long, n long").groupBy("left", "rest").agg(F.sum("n").alias("n"))
+    counts = counts.where(F.col("n") >= least).mapInArrow(_with_keys, "key long, left long, rest long, n long")
     first = shorter.select(F.col("key").alias("left"), "lang", F.col("words").alias("_words"), F.col("starts").alias("_starts"))
     last = shorter.select(F.col("key").alias("rest"), F.element_at("words", -1).alias("_word"), F.col("ends").alias("_ends"))
     own = F.array("n")
