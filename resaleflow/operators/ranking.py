@@ -116,6 +116,14 @@ def grouped_percentiles(df: DataFrame, group_cols: Sequence[str], value: str, pr
         .groupBy(*g, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
+    return percentiles_of_counts(counts, g, "_v", "_c", probs, count_name)
+
+
+def percentiles_of_counts(counts: DataFrame, group_cols: Sequence[str], value: str, times: str, probs: dict[str, float],
+                          count_name: str | None = "n") -> DataFrame:
+    """As :func:`grouped_percentiles`, for a table that holds each value of a group once, with how often it occurs."""
+    g = list(group_cols)
+    counts = counts.select(*g, F.col(value).alias("_v"), F.col(times).alias("_c"))
     w_run = Window.partitionBy(*g).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_all = Window.partitionBy(*g)
     cum = counts.select(*g, "_v", F.sum("_c").over(w_run).alias("_hi"), F.sum("_c").over(w_all).alias("_n"))
