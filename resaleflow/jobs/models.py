@@ -7,9 +7,8 @@ them once when they do not exist yet.
 
 from __future__ import annotations
 
-import datetime as _dt
-import json
 import os
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,9 @@ from resaleflow.models import price_models as PM
 from resaleflow.models import shap
 from resaleflow.operators.ranking import group_positions
 from resaleflow.operators.risk import assess_risk
+from resaleflow.plans import corpus as C
 from resaleflow.plans import listings as L
+from resaleflow.plans import metrics as M
 from resaleflow.plans import scoring as SC
 from resaleflow.plans import training_data as TD
 from resaleflow.plans.reference_model import decode_point
@@ -75,20 +76,19 @@ def fit_quantile_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.score(high, B.score(low, rows, "z_low"), "z_high").select(*KEY, "split", "z_low", "z_high")
 
 
-def tune_boosted_grid(spark: SparkSession, data_dir: str, grid: dict = GRID, parallelism: int = 8) -> DataFrame:
-    """Mean fold MAE (log space) of each grid setting, ranked; the best is refit on train and saved.
+def rank_settings(train: DataFrame, main: B.BoostConfig = B.MAIN, grid: dict = GRID, parallelism: int = 8) -> list[tuple]:
+    """(n_trees, depth, learning_rate, mean fold MAE in log space, rank) of each grid setting, best first.
 
     One fit per (depth, rate, fold) at the largest tree count serves every tree
     count of the grid, since the first k trees of a boosted run are the k-tree model.
     """
-    data = PM.training_rows(TrainingContext(spark, data_dir)).filter(F.col("split") == "train")
-    folds = cut_lineage(TD.cv_folds(data))
+    folds = cut_lineage(TD.cv_folds(train))
     jobs = [(d, lr, f) for d in grid["depth"] for lr in grid["learning_rate"] for f in (1, 2, 3)]
 
     def run(job):
         d, lr, f = job
         part = folds.filter(F.col("fold") == f)
-        cfg = B.MAIN.replace(n_trees=max(grid["n_trees"]), depth=d, learning_rate=lr)
+        cfg = main.replace(n_trees=max(grid["n_trees"]), depth=d, learning_rate=lr)
         model = B.fit(part.filter(F.col("role") == "train"), cfg)
         scored = part.filter(F.col("role") == "test")
         for n in grid["n_trees"]:
@@ -105,13 +105,79 @@ def tune_boosted_grid(spark: SparkSession, data_dir: str, grid: dict = GRID, par
                 maes = [r[n] for (dd, ll, _), r in results if dd == d and ll == lr]
                 rows.append((n, d, lr, sum(maes) / len(maes)))
     rows.sort(key=lambda r: (r[3], r[0], r[1], r[2]))
-    ranked = [(n, d, lr, m, i + 1) for i, (n, d, lr, m) in enumerate(rows)]
-    best = ranked[0]
-    best_cfg = B.MAIN.replace(n_trees=best[0], depth=best[1], learning_rate=best[2])
-    B.fit(data, best_cfg).save(spark, os.path.join(job_dir(spark, "tuned-model"), "model"))
+    return [(n, d, lr, m, i + 1) for i, (n, d, lr, m) in enumerate(rows)]
+
+
+def _with_setting(cfg: B.BoostConfig, setting: tuple) -> B.BoostConfig:
+    return cfg.replace(n_trees=setting[0], depth=setting[1], learning_rate=setting[2])
+
+
+def tune_boosted_grid(spark: SparkSession, data_dir: str, grid: dict = GRID) -> DataFrame:
+    """Mean fold MAE (log space) of each grid setting, ranked; the best is refit on train and saved."""
+    data = PM.training_rows(TrainingContext(spark, data_dir)).filter(F.col("split") == "train")
+    ranked = rank_settings(data, grid=grid)
+    B.fit(data, _with_setting(B.MAIN, ranked[0])).save(spark, os.path.join(job_dir(spark, "tuned-model"), "model"))
     return spark.createDataFrame(ranked, "n_trees int, depth int, learning_rate double, mean_mae double, rank int")
 
 
+def promote_tuned_model(spark: SparkSession, data_dir: str, grid: dict = GRID, main: B.BoostConfig = B.MAIN,
+                        **others: B.BoostConfig) -> DataFrame:
+    """Compare tuned settings of the main model with the default ones on newer rows, and put the better one to use.
+
+    Settings are tuned on train rows only. The version with the lower error on test rows gets its interval and feature state, is
+    saved with them and published for the deal scans; the default wins a tie. ``others`` are the settings
+    of the challenger and quantile models.
+    """
+    ctx = TrainingContext(spark, data_dir)
+    PM.require_rows(ctx)
+    rows = PM.training_rows(ctx)
+    train = rows.filter(F.col("split") == "train")
+    configs = {"default": main, "tuned": _with_setting(main, rank_settings(train, main, grid)[0])}
+    fitted = {"default": B.fit(train, main)}
+    fitted["tuned"] = fitted["default"] if configs["tuned"] == main else B.fit(train, configs["tuned"])
+
+    scored = rows.filter(F.col("split") != "train")
+    for name, model in fitted.items():
+        scored = B.score(model, scored, name)
+    mae = {n: F.avg(F.abs(F.col("price") - decode_point(F.col(n)))).alias(n) for n in fitted}
+    errors = {r["split"]: r for r in scored.groupBy("split").agg(F.count(F.lit(1)).alias("n"), *mae.values()).collect()}
+    best = "tuned" if errors["test"]["tuned"] < errors["test"]["default"] else "default"
+
+    store = PM.model_store(spark, data_dir)
+    version = store.new_version()
+    PM.train_price_models(ctx, version, main=configs[best], fitted=fitted[best], **others)
+    store.publish(version)
+    return spark.createDataFrame(
+        [(name, c.n_trees, c.depth, c.learning_rate, errors["val"]["n"], errors["test"]["n"], errors["val"][name], errors["test"][name], name == best)
+         for name, c in configs.items()],
+        "version string, n_trees int, depth int, learning_rate double, n_val long, n_test long, val_mae double, test_mae double, promoted boolean")
+
+
+def compare_training_sources(spark: SparkSession, data_dir: str, lists: Sequence[Sequence[str]] = (C.ALL_SOURCES, ("wallapop",)),
+                             cfg: B.BoostConfig = B.MAIN, market: str = "wallapop") -> DataFrame:
+    """Error of the main model on the local market's newest rows, for each list of sources it may learn from.
+
+    Features and model are fitted anew for each list, on its own train rows and weights. All are tested on the same rows.
+    """
+    ctx = TrainingContext(spark, data_dir)
+    names = ["listing_snapshots", "price_csv_files", "resale_rows", "source_weights"]
+    test = cut_lineage(ctx.engineered.filter((F.col("split") == "test") & (F.col("source") == market)))
+
+    def run(sources: Sequence[str]) -> tuple:
+        allowed = C.build_training_corpus(*[ctx.table(n) for n in names], sources=sources).select(*KEY, "sample_weight")
+        train = cut_lineage(ctx.train.drop("sample_weight").join(allowed, KEY))
+        state = TD.fit_feature_state(train)
+        y = F.log1p(F.col("price").cast("double")).alias("y")
+        data = cut_lineage(TD.feature_columns(train, state).select("features", "sample_weight", y))
+        unseen = cut_lineage(TD.feature_columns(test, state).select("price", "features"))
+        priced = B.score(B.fit(data, cfg), unseen, "z").select("price", decode_point(F.col("z")).alias("predicted_price"))
+        found = M.regression_metrics(priced, []).first()
+        return ",".join(sorted(set(sources))), data.count(), found["n"], found["mae"], found["mape"], found["r2"]
+
+    return spark.createDataFrame([run(sources) for sources in lists],
+                                 "sources string, n_train long, n_test long, mae double, mape double, r2 double")
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most important features of the main model."""
     _, names, (model,) = _fitted(spark, data_dir, B.MAIN)
@@ -120,7 +186,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_price_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the training job and return its per (model, split) metrics."""
-    run = PM.train_price_models(TrainingContext(spark, data_dir), out_dir or PM.artifacts_path(spark, data_dir))
+    store = PM.model_store(spark, data_dir)
+    path = out_dir or store.new_version()
+    run = PM.train_price_models(TrainingContext(spark, data_dir), path)
+    if out_dir is None:
+        store.publish(path)
     return run.metrics
 
 
@@ -158,26 +228,11 @@ def scan_deals(spark: SparkSession, data_dir: str, title_query: str | None = Non
     out_dir = out_dir or job_dir(spark, "scan")
     top_rows = ranked.filter(F.col("position") <= top)
     top_rows.write.mode("overwrite").parquet(os.path.join(out_dir, "top_deals"))
-    write_deal_reports(ranked, os.path.join(out_dir, "reports"), top,
+    SC.write_deal_reports(ranked, BATCH, os.path.join(out_dir, "reports"), top,
                        {"title_query": title_query, "min_price": min_price, "max_price": max_price})
     return ranked.select(*BATCH, "position", *SC.DEAL_COLUMNS)
 
 
-def write_deal_reports(ranked: DataFrame, path: str, top: int, meta: dict) -> None:
-    """One JSON report per batch: generated_at, meta, n_scored (before the limit) and the top deals."""
-    deal = F.struct(*[F.col(c) for c in SC.DEAL_COLUMNS])
-    rep = ranked.groupBy(*BATCH).agg(
-        F.count(F.lit(1)).alias("n_scored"),
-        F.transform(
-            F.sort_array(F.collect_list(F.when(F.col("position") <= top, F.struct(F.col("position"), deal.alias("d"))))),
-            lambda s: s["d"]).alias("deals"))
-    rep = rep.withColumns({
-        "generated_at": F.lit(_dt.datetime.now(_dt.timezone.utc).isoformat(timespec="seconds")),
-        "meta": F.lit(json.dumps(meta)),
-    })
-    rep.write.mode("overwrite").partitionBy(*BATCH).json(path)
-
-
 def analyze_listing_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve submitted URLs and score each matched listing alone with the saved models."""
     art = PM.ensure_artifacts(spark, data_dir)

@@ -6,9 +6,10 @@ the two quantile models (the four boosted fits run side by side), calibrates the
 interval on validation and scores val and test.
 
 Artifacts (feature state, ridge, boosted models, offset, report) are written
-under one folder. Scoring jobs load them; when no artifacts exist for the
-same inputs and settings yet, they are trained once and saved, so several
-jobs over the same tables share one training run.
+under one folder per version. A version takes effect when it is published: a
+small file that names it is added to a list, in one step, after all else is written. Scoring jobs load the
+version published last; so a run that breaks off leaves the models in use as they
+were. When nothing is published for the same inputs yet, the default models are trained first.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ import hashlib
 import json
 import logging
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ from resaleflow.plans import reference_model as RM
 from resaleflow.plans import training_data as TD
 from resaleflow.plans.training_context import TrainingContext
 from resaleflow.session import shared_dir
+from resaleflow.sources.versions import VersionLog
 from resaleflow.operators.ranking import cut_lineage
 
 log = logging.getLogger(__name__)
@@ -68,8 +71,6 @@ class Artifacts:
             os.path.join(path, "meta"))
         for name, model in models.items():
             model.save(spark, os.path.join(path, name))
-        spark.createDataFrame([("ok",)], "done string").coalesce(1).write.mode("overwrite").text(
-            os.path.join(path, "_complete"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Artifacts":
@@ -83,16 +84,29 @@ class Artifacts:
             offset=float(meta["offset"]),
         )
 
-    @staticmethod
-    def exists(spark: SparkSession, path: str) -> bool:
-        try:
-            return spark.read.text(os.path.join(path, "_complete")).limit(1).count() == 1
-        except Exception:
-            return False
 
+class ModelStore:
+    """Versions of the saved models under one folder, and which of them is in use."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.root = root
+        self.published = VersionLog(spark, os.path.join(root, "published"))
+
+    def new_version(self) -> str:
+        """Folder for a version that isn't in use yet."""
+        return os.path.join(self.root, "versions", uuid.uuid4().hex[:12])
+
+    def publish(self, path: str) -> None:
+        """Put the version saved at ``path`` to use, in one step."""
+        self.published.add(path)
 
-def artifacts_path(spark: SparkSession, data_dir: str, configs=(B.MAIN, B.CHALLENGER, B.QUANTILE)) -> str:
-    """Artifact folder keyed by the input tables (path, size, modification time) and model settings."""
+    def current(self) -> str | None:
+        """Folder of the version in use, or None."""
+        return self.published.latest()
+
+
+def model_store(spark: SparkSession, data_dir: str) -> ModelStore:
+    """The store of the models trained on these input tables, as told by path, size and modification time."""
     h = hashlib.sha1()
     for t in INPUT_TABLES:
         # Without the content column, only the file listing is read.
@@ -100,8 +114,7 @@ def artifacts_path(spark: SparkSession, data_dir: str, configs=(B.MAIN, B.CHALLE
                  .load(os.path.join(data_dir, f"{t}.parquet")).select("path", "length", "modificationTime"))
         for f in sorted(files.collect()):
             h.update(repr(tuple(f)).encode())
-    h.update(repr(configs).encode())
-    return os.path.join(shared_dir(spark), "artifacts", h.hexdigest()[:16])
+    return ModelStore(spark, os.path.join(shared_dir(spark), "artifacts", h.hexdigest()[:16]))
 
 
 def training_rows(ctx: TrainingContext) -> DataFrame:
@@ -136,18 +149,25 @@ class TrainingRun:
     report: dict
 
 
-def train_price_models(ctx: TrainingContext, out_dir: str | None = None, main: B.BoostConfig = B.MAIN,
-                       challenger: B.BoostConfig = B.CHALLENGER, quantile: B.BoostConfig = B.QUANTILE) -> TrainingRun:
+def require_rows(ctx: TrainingContext) -> int:
+    """The size of the corpus; fails when it is too small to train on."""
+    n_corpus = ctx.corpus.count()
+    if n_corpus < MIN_CORPUS_ROWS:
+        raise ValueError(f"training corpus has {n_corpus} rows; at least {MIN_CORPUS_ROWS} are needed")
+    return n_corpus
+
+
+def train_price_models(ctx: TrainingContext, out_dir: str, main: B.BoostConfig = B.MAIN, challenger: B.BoostConfig = B.CHALLENGER,
+                       quantile: B.BoostConfig = B.QUANTILE, fitted: B.Ensemble | None = None) -> TrainingRun:
     """Run the whole training job; saves artifacts and a JSON report under ``out_dir``.
 
+    ``fitted`` is the main model, if it has been fitted with the settings ``main`` on the train rows before.
+
     A challenger that fails is left out. If the quantile models fail, the interval is
     the main model's score plus or minus 1.2816 standard deviations of its residuals.
     """
     spark = ctx.spark
-    n_corpus = ctx.corpus.count()
-    if n_corpus < MIN_CORPUS_ROWS:
-        raise ValueError(f"training corpus has {n_corpus} rows; at least {MIN_CORPUS_ROWS} are needed")
-    out_dir = out_dir or artifacts_path(spark, ctx.data_dir, (main, challenger, quantile))
+    n_corpus = require_rows(ctx)
     ctx.corpus.write.mode("overwrite").parquet(os.path.join(out_dir, "corpus"))
     data = training_rows(ctx)
     train = data.filter(F.col("split") == "train")
@@ -164,7 +184,7 @@ def train_price_models(ctx: TrainingContext, out_dir: str | None = None, main: B
             return None
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        point = pool.submit(B.fit, train, main)
+        point = pool.submit(lambda: fitted or B.fit(train, main))
         others = [pool.submit(optional, name, cfg) for name, cfg in (
             ("challenger", challenger), ("q_low", quantile.replace(alpha=0.1)), ("q_high", quantile.replace(alpha=0.9)))]
         art = Artifacts(ctx.state, ridge, point.result(), *(f.result() for f in others), band=0.0, offset=0.0)
@@ -183,6 +203,7 @@ def train_price_models(ctx: TrainingContext, out_dir: str | None = None, main: B
         "generated_at": _dt.datetime.now(_dt.timezone.utc).isoformat(timespec="seconds"),
         "rows": {"corpus": n_corpus, **counts},
         "n_features": len(names),
+        "settings": asdict(main),
         "offset": art.offset,
         "metrics": [r.asDict() for r in metrics.collect()],
         "top_features": [{"rank": r, "name": n, "importance": v} for r, n, v in B.importances(art.main, names, 20)],
@@ -216,8 +237,11 @@ def training_metrics(preds: DataFrame, has_challenger: bool) -> DataFrame:
 
 
 def ensure_artifacts(spark: SparkSession, data_dir: str) -> Artifacts:
-    """Load the artifacts trained on these inputs, training and saving them first if absent."""
-    path = artifacts_path(spark, data_dir)
-    if not Artifacts.exists(spark, path):
+    """The models in use for these inputs; default ones are trained and published first if there are none."""
+    store = model_store(spark, data_dir)
+    path = store.current()
+    if path is None:
+        path = store.new_version()
         train_price_models(TrainingContext(spark, data_dir), path)
+        store.publish(path)
     return Artifacts.load(spark, path)

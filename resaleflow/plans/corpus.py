@@ -24,13 +24,13 @@ from resaleflow.operators.accessories import is_accessory
 from resaleflow.operators.dedup import dedup_keep
 from resaleflow.operators.validate import validate_listings
 from resaleflow.schema import LISTING_COLUMNS
-from resaleflow.session import shared_dir
 from resaleflow.sources.price_csv import price_csv_listings
 from resaleflow.sources.resale_csv import resale_listings
 from resaleflow.sources.snapshots import latest_snapshots
 from resaleflow.operators.ranking import cut_lineage
 
 SNAPSHOT_SOURCES: tuple[str, ...] = ("wallapop", "backmarket", "ebay")
+ALL_SOURCES: tuple[str, ...] = (*SNAPSHOT_SOURCES, "ebay_archive", "ecommerce_us")
 MIN_PRICE, MAX_PRICE = 50.0, 2500.0
 
 
@@ -45,7 +45,7 @@ class SourceFrame:
 
 def snapshot_frames(listing_snapshots: DataFrame, sources: Sequence[str] = SNAPSHOT_SOURCES) -> list[SourceFrame]:
     """The newest snapshot of each marketplace source, in one scan of the store."""
-    latest = latest_snapshots(listing_snapshots, sources)
+    latest = latest_snapshots(listing_snapshots, sources, required=False)
     return [SourceFrame("snapshots", latest, ("snapshot_date", "row_seq"))]
 
 
@@ -114,23 +114,26 @@ def usable(df: DataFrame) -> DataFrame:
     )
 
 
-def corpus_frames(listing_snapshots: DataFrame, price_csv_files: DataFrame, resale_rows: DataFrame) -> list[SourceFrame]:
-    return snapshot_frames(listing_snapshots) + csv_frames(price_csv_files, resale_rows)
+def corpus_frames(listing_snapshots: DataFrame, price_csv_files: DataFrame, resale_rows: DataFrame,
+                  sources: Sequence[str] = ALL_SOURCES) -> list[SourceFrame]:
+    """The listed sources, each as a frame of its own or within the marketplace snapshots."""
+    stored = [s for s in SNAPSHOT_SOURCES if s in sources]
+    exported = [f for f in csv_frames(price_csv_files, resale_rows) if f.source in sources]
+    return (snapshot_frames(listing_snapshots, stored) if stored else []) + exported
 
 
 def build_training_corpus(listing_snapshots: DataFrame, price_csv_files: DataFrame, resale_rows: DataFrame,
-                          weights: DataFrame | Mapping[str, float]) -> DataFrame:
-    """The weighted training corpus, one row per (source, listing_id).
+                          weights: DataFrame | Mapping[str, float], sources: Sequence[str] = ALL_SOURCES) -> DataFrame:
+    """The weighted training corpus of the listed sources, one row per (source, listing_id).
 
     The merged rows are checkpointed once, which cuts the lineage of the text
     extraction and CSV parsing, and the emptiness check reads the checkpoint.
-    Fails when no source has rows.
+    Fails when no listed source has rows.
     """
-    merged = merge_sources_weighted(corpus_frames(listing_snapshots, price_csv_files, resale_rows), weights)
-    shared_dir(merged.sparkSession)
-    merged = cut_lineage(merged)
-    if merged.limit(1).count() == 0:
-        raise ValueError("no source has rows; the training corpus would be empty")
+    frames = corpus_frames(listing_snapshots, price_csv_files, resale_rows, sources)
+    merged = cut_lineage(merge_sources_weighted(frames, weights)) if frames else None
+    if merged is None or merged.limit(1).count() == 0:
+        raise ValueError(f"none of the sources {sorted(sources)} has rows; the training corpus would be empty")
     return usable(merged)
 
 

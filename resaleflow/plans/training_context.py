@@ -23,12 +23,14 @@ class TrainingContext:
     text extraction.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, tables: dict[str, DataFrame] | None = None):
+        """``tables`` holds input tables that aren't to be read from ``data_dir``."""
         self.spark = spark
         self.data_dir = data_dir
+        self.tables = tables or {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        return self.tables[name] if name in self.tables else read_table(self.spark, self.data_dir, name)
 
     @cached_property
     def corpus(self) -> DataFrame:

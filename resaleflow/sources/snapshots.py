@@ -36,14 +36,14 @@ def conform_listings(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return df.select(*cols)
 
 
-def latest_snapshots(df: DataFrame, sources: Sequence[str] = DEFAULT_SOURCES) -> DataFrame:
+def latest_snapshots(df: DataFrame, sources: Sequence[str] = DEFAULT_SOURCES, required: bool = True) -> DataFrame:
     """Rows of the newest snapshot_date of each listed source that has rows.
 
-    Fails when none of the listed sources has a snapshot.
+    Fails when none of the listed sources has a snapshot, unless ``required`` is false.
     """
     wanted = df.filter(F.col("source").isin(*sources))
     newest = wanted.groupBy("source").agg(F.max("snapshot_date").alias("_newest"))
-    if newest.limit(1).count() == 0:
+    if required and newest.limit(1).count() == 0:
         raise ValueError(f"no snapshot found for sources {list(sources)}")
     # One row per source: the join side is bounded by the number of sources.
     return wanted.join(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -45,3 +46,44 @@ def test_failed_optional_models_leave_a_calibrated_interval(spark, data_dir, tmp
         F.avg(F.abs(F.col("price") - F.col("predicted_price"))), F.avg(F.abs(F.col("price") - median))).first()
     assert error[0] < error[1]
     assert run.artifacts.band > 0
+
+
+def test_the_better_settings_are_put_to_use(spark, data_dir):
+    grid = {"n_trees": (5, 10), "depth": (2, 3), "learning_rate": (0.3,)}
+    rows = {r["version"]: r for r in models.promote_tuned_model(spark, data_dir, grid, **FEW).collect()}
+    assert [r["promoted"] for r in rows.values()].count(True) == 1
+    assert rows["default"]["n_trees"] == 40 and rows["tuned"]["n_trees"] in (5, 10) and rows["tuned"]["depth"] in (2, 3)
+    best = "tuned" if rows["tuned"]["test_mae"] < rows["default"]["test_mae"] else "default"
+    assert rows[best]["promoted"]
+    store = PM.model_store(spark, data_dir)
+    used = PM.ensure_artifacts(spark, data_dir)
+    assert len(used.main.feature) == rows[best]["n_trees"]
+    report = json.loads(spark.read.text(os.path.join(store.current(), "report")).first()[0])
+    assert report["settings"]["n_trees"] == rows[best]["n_trees"]
+
+    # The same setting twice is a tie, which the default wins.
+    grid = {"n_trees": (40,), "depth": (6,), "learning_rate": (0.2,)}
+    default, tuned = sorted(models.promote_tuned_model(spark, data_dir, grid, **FEW).collect())
+    assert default["promoted"] and not tuned["promoted"] and default["test_mae"] == tuned["test_mae"]
+
+
+def test_a_version_counts_once_published(spark, tmp_path):
+    store = PM.ModelStore(spark, str(tmp_path))
+    assert store.current() is None
+    for name in ("first", "second", "third"):
+        before = store.current()
+        version = store.new_version()
+        # All of the new version is written, yet the old one stays in use.
+        spark.createDataFrame([(name,)], "name string").write.text(os.path.join(version, "meta"))
+        assert store.current() == before
+        store.publish(version)
+        assert store.current() == version
+
+
+def test_sources_are_compared_on_equal_rows(spark, data_dir):
+    lists = [("wallapop", "ebay_archive", "no such source"), ("wallapop",)]
+    both, one = models.compare_training_sources(spark, data_dir, lists, FEW["main"]).collect()
+    assert (both["sources"], one["sources"]) == ("ebay_archive,no such source,wallapop", "wallapop")
+    assert both["n_test"] == one["n_test"] > 0 and both["n_train"] > one["n_train"] > 0
+    with pytest.raises(ValueError):
+        models.compare_training_sources(spark, data_dir, [("no such source",)], FEW["main"])
