@@ -105,8 +105,10 @@ def slot_plan(targets: DataFrame, block_words: int = BLOCK_WORDS, max_repeats: i
     """
     b = F.lit(block_words)
     n = F.ceil(F.col("source_size") / b).cast("long")
+    # The last block of a source isn't full, which matters for small ones; each source with a target gets a slot at least.
+    slots = F.greatest(F.round(F.col("target") * n / F.col("source_size")), F.ceil(F.least("target", F.lit(1)))).cast("long")
     sized = targets.where("source_size > 0").select(
-        "source", n.alias("n"), F.least(F.round(F.col("target") / b).cast("long"), n * max_repeats).alias("slots"))
+        "source", n.alias("n"), F.least(slots, n * max_repeats).alias("slots"))
     sized = sized.withColumn("shards", F.greatest(F.lit(1), F.ceil(F.sum("slots").over(Window.partitionBy()) / shard_blocks)))
     # Slots come from a two-level sequence so that no array grows with the source.
     runs = sized.where("slots > 0").withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / 1000))))
@@ -155,17 +157,19 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     plan = pieces.groupBy("doc_id").agg(
         F.min("copies").alias("least"), F.max("copies").alias("most"), F.sum("words").alias("covered"),
         F.first("size").alias("size"), F.sort_array(F.collect_list(F.struct("skip", "words", "copies"))).alias("parts"))
-    plan = plan.select("doc_id", "most", "parts", ((F.col("covered") == F.col("size")) & (F.col("least") == F.col("most"))).alias("whole"))
-    plan = plan.select(F.col("doc_id").alias("p_doc_id"), "most", "parts", "whole")
-    words = F.regexp_extract_all(F.col("text"), F.lit(f"({WORD})"), F.lit(1))
+    whole = (F.col("covered") == F.col("size")) & (F.col("least") == F.col("most"))
+    plan = plan.select(F.struct("doc_id", "most", "parts", whole.alias("whole")).alias("plan"))
+    # The documents' own columns are kept in a struct, so their names can't clash with those used here.
+    rows = docs.select(F.struct(*docs.columns).alias("doc")).join(plan, F.col("doc.doc_id") == F.col("plan.doc_id"))
+    rows = rows.withColumn("words", F.when(~F.col("plan.whole"), F.regexp_extract_all(F.col("doc.text"), F.lit(f"({WORD})"), F.lit(1))))
+    most = F.col("plan.most").cast("int")
 
     def part(turn: Column) -> Column:
-        pieces_now = F.filter("parts", lambda p: p["copies"] >= turn)
-        cut_out = F.transform(pieces_now, lambda p: F.slice(F.col("_words"), (p["skip"] + 1).cast("int"), p["words"].cast("int")))
+        pieces_now = F.filter("plan.parts", lambda p: p["copies"] >= turn)
+        cut_out = F.transform(pieces_now, lambda p: F.slice(F.col("words"), (p["skip"] + 1).cast("int"), p["words"].cast("int")))
         return F.array_join(F.flatten(cut_out), " ")
 
-    again = F.array_join(F.array_repeat(F.col("text"), F.col("most").cast("int")), "\n")
-    cut = F.array_join(F.transform(F.sequence(F.lit(1), F.col("most").cast("int")), part), "\n")
-    out = docs.join(plan, docs["doc_id"] == plan["p_doc_id"]).withColumn("_words", F.when(~F.col("whole"), words))
-    text = F.when(F.col("whole"), again).otherwise(cut)
-    return out.withColumn("text", text).select(*docs.columns)
+    again = F.array_join(F.array_repeat(F.col("doc.text"), most), "\n")
+    cut = F.array_join(F.transform(F.sequence(F.lit(1), most), part), "\n")
+    text = F.when(F.col("plan.whole"), again).otherwise(cut).alias("text")
+    return rows.select(*[text if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns])

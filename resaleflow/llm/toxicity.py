@@ -140,7 +140,8 @@ def _labelled(docs: DataFrame, labels: DataFrame, fit_documents: int) -> DataFra
     labels = labels.where("toxic is not null").select("doc_id", "toxic")
     every = labels.count() // fit_documents + 1
     labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
-    return docs.select("doc_id", "text").join(labels, "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
+    # At most about fit_documents labels are left, so they can go to all tasks and the texts stay where they are.
+    return docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
 
 
 def _choose_landmarks(labelled: DataFrame) -> list[bytes]:
