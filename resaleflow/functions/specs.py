@@ -145,7 +145,7 @@ def extract_specs_exact(df: DataFrame, title: str = "title", description: str =
         "_norm",
         "model_family",
         model_year(F.col("model_family")).alias("model_year"),
-        (F.col("model_family").isNotNull() | F.contains(norm, F.lit("iphone"))).alias("is_iphone"),
+        (F.col("model_family").isNotNull() | F.contains(F.lower(text), F.lit("iphone"))).alias("is_iphone"),
         storage_gb(text).alias("storage_gb"),
         battery_pct(text).alias("battery_pct"),
         exact_color(norm).alias("color"),

@@ -130,7 +130,7 @@ def extract_model_family(spark: SparkSession, data_dir: str) -> DataFrame:
     t = t.withColumn("model_family", fam)
     return t.select(
         "row_seq", "model_family", S.model_year(F.col("model_family")).alias("model_year"),
-        (F.col("model_family").isNotNull() | F.contains(F.col("_norm"), F.lit("iphone"))).alias("is_iphone"),
+        (F.col("model_family").isNotNull() | F.contains(F.lower("_blob"), F.lit("iphone"))).alias("is_iphone"),
     )
 
 

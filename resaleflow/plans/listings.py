@@ -165,7 +165,7 @@ def seller_risk_profile(rows: DataFrame) -> DataFrame:
 
 
 def price_drops(rows: DataFrame, min_drop_pct: float = 5.0) -> DataFrame:
-    """Consecutive sightings of a listing whose asking price fell by at least ``min_drop_pct`` percent.
+    """Listings whose asking price fell by at least ``min_drop_pct`` percent from one weekly snapshot to the next.
 
     Rows are reduced to one price per (listing_id, snapshot_date) first (the
     last row of the day in row order), so the window partitioned by listing
@@ -178,6 +178,7 @@ def price_drops(rows: DataFrame, min_drop_pct: float = 5.0) -> DataFrame:
         F.lag("snapshot_date").over(w).alias("prev_date"), F.lag("price").over(w).alias("prev_price"),
     )
     drop = F.lit(100.0) * (F.col("prev_price") - F.col("price")) / F.col("prev_price")
-    out = seq.filter(F.col("prev_price").isNotNull() & (F.col("prev_price") > 0)).withColumn("drop_pct", drop)
+    a_week_apart = F.date_diff("snapshot_date", "prev_date") <= 7
+    out = seq.filter(a_week_apart & (F.col("prev_price") > 0)).withColumn("drop_pct", drop)
     return out.filter(F.col("drop_pct") >= F.lit(min_drop_pct)).select(
         "listing_id", "prev_date", F.col("snapshot_date").alias("date"), "prev_price", "price", "drop_pct")

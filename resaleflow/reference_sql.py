@@ -149,7 +149,7 @@ WITH daily AS (
 )
 SELECT listing_id, prev_date, snapshot_date AS date, prev_price, price,
   100.0 * (prev_price - price) / prev_price AS drop_pct
-FROM seq WHERE prev_price IS NOT NULL AND prev_price > 0 AND 100.0 * (prev_price - price) / prev_price >= 5.0
+FROM seq WHERE snapshot_date - prev_date <= 7 AND prev_price > 0 AND 100.0 * (prev_price - price) / prev_price >= 5.0
 """
 
 CONFORM_LISTINGS = """
