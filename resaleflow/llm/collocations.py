@@ -33,6 +33,8 @@ UNKNOWN = "und"
 RANKED, TILE = 1 << 15, 512
 #: Bits of the filter of frequent phrases, and of one row of it.
 FILTER_BITS, ROW_BITS = 1 << 26, 1 << 15
+#: Text that a task looks at at a time; its words take about twenty times as much memory.
+SLICE_BYTES = 4 << 20
 _BREAK = 10
 _TABLE = LOWER.copy()
 _TABLE[[ord(c) for c in ".,;:!?\n\v\f\r"]] = _BREAK
@@ -68,7 +70,7 @@ def _words(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(key, lang, word, n) of every batch, and a row per language without a word for the number of all its words."""
     for batch in batches:
-        for part in slices(batch, limit=16 << 20):
+        for part in slices(batch, limit=SLICE_BYTES):
             data, starts, ends, row, _, keys = _words(part)
             found, at, n = np.unique(keys, return_index=True, return_counts=True)
             length = ends[at] - starts[at]
@@ -147,7 +149,7 @@ def _longer_phrases(texts: DataFrame, shorter: DataFrame, length: int, least: in
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = sent.value
         for batch in batches:
-            for part in slices(batch, limit=16 << 20):
+            for part in slices(batch, limit=SLICE_BYTES):
                 *_, piece, keys = _words(part)
                 for _ in range(length - 2):
                     keys = _key(keys[:-1], keys[1:])
