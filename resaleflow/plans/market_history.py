@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from resaleflow.functions.specs import model_family, storage_gb
 from resaleflow.functions.text import blob
-from resaleflow.operators.ranking import grouped_percentiles, percentiles_of_counts
+from resaleflow.operators.ranking import cut_lineage, grouped_percentiles, percentiles_of_counts
 from resaleflow.plans.corpus import MAX_PRICE, MIN_PRICE
 from resaleflow.plans.reference_model import BAND_PROBS, decode_point, log_price
 
@@ -125,7 +125,8 @@ def walk_forward(phones: DataFrame) -> DataFrame:
         F.min_by(F.struct("snapshot_date", "model_family", "price"), F.struct("snapshot_date", "row_seq")).alias("p")).select("p.*")
     tested = first.filter(F.col("snapshot_date") > F.lit(dates[0] if dates else None))
     earliest = tested.agg(F.min("snapshot_date")).first()[0]
-    bands = bands_by_date(phones, dates)
+    # A row per date and family, read several times below.
+    bands = cut_lineage(bands_by_date(phones, dates))
 
     def with_bands(rows: DataFrame, fitted: DataFrame, keys: list[str], mark: str) -> DataFrame:
         """Add the family's band, or that of all phones for a family not seen by then."""
