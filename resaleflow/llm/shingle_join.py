@@ -13,7 +13,9 @@ least 0.75. The steps:
    few of them first, which joins large groups of near copies without listing all pairs. Pairs
    still in different groups then are compared one by one.
 4. A bitmap per document, two bits wide per shingle, bounds the number of shingles not in common
-   from below and discards most candidates. The rest are compared on their full sets.
+   from below and discards most candidates. The rest are compared on their full sets. Where whole groups
+   meet, a short bitmap of fixed width does so within the join, so texts that merely hold
+   the same passage give no rows.
 
 Defined cases: NULL, empty or blank texts have no shingles and no links; texts of under five words
 have their whole word sequence as the only shingle; repeated rows are copies of each other; an empty
@@ -37,6 +39,8 @@ from resaleflow.llm.words import hash_words, mix, shingles, slices
 FREQUENT = 64
 _MAX_FREQUENT = 1 << 20
 _STAR_ROUNDS = 3
+#: 64-bit words of the short bitmap; it tells sets of up to some 900 shingles apart.
+_SKETCH = 8
 _MAX_SENT = 1 << 20
 _GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _EVEN = np.uint64(0xFFFFFFFFFFFFFFFE)
@@ -61,6 +65,12 @@ def _bitmap(tokens: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
+def _sketch(tokens: np.ndarray) -> np.ndarray:
+    """The bitmap of ``_bitmap`` at a fixed width, as 64-bit words."""
+    odd = np.bincount((tokens & np.uint64(64 * _SKETCH - 1)).astype(np.int64), minlength=64 * _SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def _digest(tokens: np.ndarray) -> tuple[int, int]:
     """128 bits that identify a set."""
     a = np.add.reduce(mix(tokens + _GAMMA))
@@ -69,7 +79,7 @@ def _digest(tokens: np.ndarray) -> tuple[int, int]:
 
 
 def shingle_profiles(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """doc_id, n_shingles, number of rare keys, two digest columns and the bitmap (NULL without shingles) of every document."""
+    """doc_id, n_shingles, number of rare keys, two digest columns and both bitmaps (NULL without shingles) of every document."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches):
@@ -78,16 +88,18 @@ def shingle_profiles(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 n = part.num_rows
                 size, rare, d1, d2 = (np.zeros(n, np.int64) for _ in range(4))
                 bits: list = [None] * n
+                sketch: list = [None] * n
                 for row, tokens in _sets(part):
-                    size[row], bits[row] = len(tokens), _bitmap(tokens)
+                    size[row], bits[row], sketch[row] = len(tokens), _bitmap(tokens), _sketch(tokens)
                     rare[row] = len(np.unique(k := _keys(tokens, shared.value))) - len(np.unique(k[k % np.uint64(2) == 1]))
                     d1[row], d2[row] = _digest(tokens)
                 none = size == 0
                 columns = [part.column("doc_id"), pa.array(size), pa.array(rare), pa.array(d1, mask=none), pa.array(d2, mask=none),
-                           pa.array(bits, pa.binary())]
-                yield pa.record_batch(columns, names=["doc_id", "n_shingles", "rare_keys", "d1", "d2", "bits"])
+                           pa.array(bits, pa.binary()), pa.array(sketch, pa.list_(pa.int64()))]
+                yield pa.record_batch(columns, names=["doc_id", "n_shingles", "rare_keys", "d1", "d2", "bits", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, rare_keys long, d1 long, d2 long, bits binary")
+    return docs.select("doc_id", "text").mapInArrow(
+        run, "doc_id long, n_shingles long, rare_keys long, d1 long, d2 long, bits binary, sketch array<long>")
 
 
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
@@ -286,7 +298,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     profiles = materialise(shingle_profiles(docs, frequent))
     classes = profiles.where("n_shingles > 0").groupBy("d1", "d2").agg(F.min("doc_id").alias("class"))
     profiles = materialise(profiles.join(classes, ["d1", "d2"], "left").select(
-        "doc_id", "n_shingles", "rare_keys", "bits", F.coalesce("class", "doc_id").alias("class")))
+        "doc_id", "n_shingles", "rare_keys", "bits", "sketch", F.coalesce("class", "doc_id").alias("class")))
     of_class = profiles.select("doc_id", "class")
     bitmaps = profiles.where(F.col("doc_id") == F.col("class")).select("doc_id", "n_shingles", "bits")
 
@@ -306,10 +318,14 @@ def near_copies(docs: DataFrame) -> DataFrame:
         if turn < _STAR_ROUNDS:
             others = spread.select("key", "hub.*").drop("f", "h")
         else:
-            members = members.join(spread.select("key"), "key")
+            words = [F.col("sketch")[i].alias(f"s{i}") for i in range(_SKETCH)]
+            sketches = profiles.where(F.col("doc_id") == F.col("class")).select("doc_id", *words)
+            members = members.join(spread.select("key"), "key").join(sketches, "doc_id")
             others = members
-        others = others.select("key", *[F.col(c).alias(f"o_{c}") for c in ("doc_id", "n", "component")])
+        others = others.select("key", *[F.col(c).alias(f"o_{c}") for c in others.columns if c not in ("key", "lone")])
         may_link = "4 * least(n, o_n) >= 3 * greatest(n, o_n)"
+        if turn == _STAR_ROUNDS:
+            may_link += f" and 7 * ({' + '.join(f'bit_count(s{i} ^ o_s{i})' for i in range(_SKETCH))}) <= n + o_n"
         apart = "component <> o_component" if turn < _STAR_ROUNDS else "component < o_component"
         pairs = members.join(others, "key").where(f"{apart} and {may_link}")
         pairs = pairs.select(F.least("doc_id", "o_doc_id").alias("a"), F.greatest("doc_id", "o_doc_id").alias("b")).distinct()
