@@ -5,6 +5,8 @@ Each job takes (spark, data_dir) and returns its result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,12 @@ from resaleflow.functions.specs import model_family
 from resaleflow.functions.text import blob
 from resaleflow.operators.accessories import drop_accessories
 from resaleflow.operators.validate import validate_listings
+from resaleflow.plans import backtest as B
+from resaleflow.plans import listing_versions as V
 from resaleflow.plans import market_history as H
+from resaleflow.session import job_dir
 from resaleflow.sources.tables import read_table
+from resaleflow.sources.versions import VersionedTable
 
 
 def marketplace_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +43,16 @@ def weekly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly error of a price model fitted anew each week, against one never fitted again."""
     return H.walk_forward(H.priced_phones(marketplace_rows(spark, data_dir)))
+
+
+def deal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per decision of the deal score in past weeks, the share of phones gone four weeks later."""
+    seen = read_table(spark, data_dir, "listing_snapshots").filter(F.col("source") == "wallapop").select("listing_id", "snapshot_date")
+    return B.deal_backtest(H.priced_phones(marketplace_rows(spark, data_dir), B.RISK_COLUMNS), seen)
+
+
+def listing_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Every version of every listing; a later run with the same ``path`` adds the snapshots that are new."""
+    history = VersionedTable(spark, path or os.path.join(job_dir(spark, "listing-history"), "versions"))
+    V.add_snapshots(history, read_table(spark, data_dir, "listing_snapshots"))
+    return V.read_history(history)

@@ -21,3 +21,8 @@ def relisted_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sellers who ask far less than the market for most of their phones."""
     return S.price_anomalies(read_table(spark, data_dir, "seller_items"), BandModel(TrainingContext(spark, data_dir).bands))
+
+
+def copied_photo_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings whose photos another seller posted first, a sign of fake offers."""
+    return S.copied_photos(read_table(spark, data_dir, "seller_items"))

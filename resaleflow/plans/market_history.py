@@ -9,6 +9,8 @@ the number of listings.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,11 +24,11 @@ ALL = "*"
 FOUR_WEEKS = 28
 
 
-def priced_phones(rows: DataFrame) -> DataFrame:
-    """Rows of a recognised phone model in the sane price band, with ``model_family`` and ``storage_gb``."""
+def priced_phones(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows of a recognised phone model in the sane price band, with ``model_family``, ``storage_gb`` and the columns ``keep``."""
     text = blob(F.col("title"), F.col("description"))
     found = rows.select("listing_id", "snapshot_date", "row_seq", "price", model_family(text).alias("model_family"),
-                        storage_gb(text).alias("storage_gb"))
+                        storage_gb(text).alias("storage_gb"), *keep)
     return found.filter(F.col("model_family").isNotNull() & F.col("price").between(MIN_PRICE, MAX_PRICE))
 
 

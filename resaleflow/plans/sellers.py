@@ -1,6 +1,6 @@
-"""What a seller's own listings give away: phones posted again, and prices too good to be true.
+"""What a seller's own listings give away: phones posted again, copied photos, and prices too good to be true.
 
-Both take rows of sellers' item pages, on which a listing may have been fetched several times;
+All take rows of sellers' item pages, on which a listing may have been fetched several times;
 the last fetch counts.
 """
 
@@ -54,6 +54,27 @@ def relisted(items: DataFrame) -> DataFrame:
                         ((F.col("later.created_at") - F.col("earlier.created_at")) / 86_400_000).alias("days_reset"))
 
 
+def copied_photos(items: DataFrame) -> DataFrame:
+    """Listings that show photos which another seller posted first, with the listing that most of them come from.
+
+    Columns: listing_id, seller_id, n_photos and n_copied (different photos), original_id and original_seller_id. The original of
+    a photo is the earliest listing that shows it.
+    """
+    photos = F.array_distinct(F.array_compact("photo_hashes"))
+    rows = latest_fetch(items.select("item_seq", "fetched_at", "listing_id", "seller_id", "created_at", photos.alias("photos")))
+    shown = rows.select("listing_id", "seller_id", "created_at", F.size("photos").cast("long").alias("n_photos"), F.explode("photos").alias("photo"))
+    originals = shown.groupBy("photo").agg(
+        F.min(F.struct("created_at", "listing_id", "seller_id")).alias("original"), F.min("seller_id").alias("one"), F.max("seller_id").alias("other"))
+    # A photo that one seller alone shows, such as a dealer's logo, is no copy and finds no partner in the join.
+    originals = originals.filter(F.col("one") < F.col("other")).select("photo", "original")
+    copied = shown.join(originals, "photo").filter(F.col("seller_id") != F.col("original.seller_id"))
+    sources = copied.groupBy("listing_id", "seller_id", "n_photos", "original").agg(F.count(F.lit(1)).alias("n"))
+    found = sources.groupBy("listing_id", "seller_id", "n_photos").agg(
+        F.sum("n").alias("n_copied"), F.max_by("original", F.struct("n", "original")).alias("original"))
+    return found.select("listing_id", "seller_id", "n_photos", "n_copied", F.col("original.listing_id").alias("original_id"),
+                        F.col("original.seller_id").alias("original_seller_id"))
+
+
 def price_anomalies(items: DataFrame, model: BandModel, below: float = FAR_TOO_CHEAP) -> DataFrame:
     """Sellers who ask less than ``below`` of the fair price for more than half of their phones.
 

@@ -10,6 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from resaleflow.plans import backtest as B
 from resaleflow.plans import market_history as H
 
 SCHEMA = "listing_id string, snapshot_date date, row_seq long, model_family string, storage_gb int, price double"
@@ -123,3 +124,26 @@ def test_walk_forward_equals_a_fit_per_date(spark):
 def test_empty_tables(spark):
     none = _table(spark, [])
     assert H.time_to_sell(none).count() == H.price_index(none).count() == H.walk_forward(none).count() == 0
+
+
+def _judged(spark, rows):
+    """Rows with the texts, photos and sellers that the risk rules read."""
+    return _table(spark, rows).selectExpr("*", "'iPhone con caja, bateria 90%' title", "'' description", "5 n_photos", "'s' seller_id")
+
+
+def test_backtest_of_hand_worked_deals(spark):
+    rows = [(f"old{i}", 0, "A", None, 400.0) for i in range(5)]
+    # New in the second week: a bargain gone at once, one still there four weeks later, and one far too dear.
+    rows += [("gone", 1, "A", None, 250.0), ("stays", 1, "A", None, 260.0), ("stays", 5, "A", None, 260.0), ("dear", 1, "A", None, 900.0), ("dear", 4, "A", None, 900.0)]
+    rows += [("too late", 2, "A", None, 250.0)]
+    phones = _judged(spark, rows + rows[5:8])
+    got = {r["decision"]: tuple(r)[1:] for r in B.deal_backtest(phones, phones.select("listing_id", "snapshot_date")).collect()}
+    margins = [(400 - p - 17) / p for p in (250, 260, 900)]
+    assert got == {"STRONG BUY": (2, 1, 0.5, pytest.approx(sum(margins[:2]) / 2)), "HOLD": (1, 1, 1.0, pytest.approx(margins[2]))}
+
+
+def test_later_rows_never_change_a_decision(spark):
+    rows = _random_rows(random.Random(7))
+    dates = WEEKS[1:5]
+    long, short = (sorted(map(tuple, B.past_decisions(_judged(spark, r), dates).collect())) for r in (rows, [r for r in rows if r[1] < 5]))
+    assert long == short and len({r[0] for r in long}) == len(long) > 30

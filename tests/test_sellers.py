@@ -69,3 +69,24 @@ def test_sellers_far_below_the_market(spark):
     want["edge"] = (1, 1, 1.0, 119 / 400)
     got = {r["seller_id"]: tuple(r)[1:] for r in S.price_anomalies(_items(spark, rows + rows[20:30]), BandModel(bands)).collect()}
     assert len(want) > 1 and got.keys() == want.keys() and all(got[s] == pytest.approx(want[s]) for s in want)
+
+
+def test_copied_photos_equal_a_plain_version(spark):
+    rng = random.Random(6)
+    rows = [(f"l{i}", f"s{rng.randrange(7)}", None, None, None, rng.randrange(20),
+             rng.choice([None, [], [rng.choice(["a", "b", "c", "A", None, f"own{i % 40}"]) for _ in range(rng.randrange(1, 6))]]), 1) for i in range(120)]
+    # A dealer's logo is on that dealer's listings alone.
+    rows += [(f"dealer{i}", "dealer", None, None, None, i, ["logo"], 1) for i in range(9)]
+    shown = {i: (day, i, s, {p for p in photos or [] if p}) for i, s, _, _, _, day, photos, _ in rows}
+    first = {}
+    for day, i, s, photos in shown.values():
+        for p in photos:
+            first[p] = min(first.get(p, (99, "", "")), (day, i, s))
+    want = {}
+    for _, i, s, photos in shown.values():
+        copied = [first[p] for p in photos if first[p][2] != s]
+        if copied:
+            most = max(copied, key=lambda o: (copied.count(o), o))
+            want[i] = (s, len(photos), len(copied), most[1], most[2])
+    got = S.copied_photos(_items(spark, rows)).collect()
+    assert len(want) > 20 and len(got) == len(want) and {r[0]: tuple(r)[1:] for r in got} == want
