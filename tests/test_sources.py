@@ -11,10 +11,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from resaleflow.plans.corpus import build_training_corpus
 from resaleflow.sources import captures as CP
 from resaleflow.sources.price_csv import price_csv_listings
 from resaleflow.sources.resale_csv import resale_listings
 
+RESALE_SCHEMA = ("row_index long, title string, price string, condition string, last_updated string, item_location string, "
+                 "us_state string, seller string, model_family string")
 NUMERIC = re.compile(CP.NUMERIC_TEXT)
 
 
@@ -90,6 +93,23 @@ def test_price_csv_rows_match_csv_module(spark, request, folder):
         assert have[k][0] == t and have[k][1] == pytest.approx(p, abs=0.0051), k
 
 
+def test_a_price_file_is_read_once_for_the_corpus(spark):
+    # Made-up exports: three files of two phones each.
+    body = "title,price\nApple iPhone 13 128GB,$400\nApple iPhone 12 64GB,$300\n"
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    files = spark.createDataFrame([(f"ebay_{i}.csv", body) for i in range(3)], "file_name string, body string")
+    files = files.withColumn("body", counted.asNondeterministic()("body"))
+    corpus = build_training_corpus(None, files, spark.createDataFrame([], RESALE_SCHEMA), {}, sources=["ebay_archive"])
+    assert corpus.count() == 6
+    assert reads.value == 3
+
+
 def test_resale_rules(spark):
     # Made-up export rows covering lots, bad prices and dates.
     rows = [(0, "Apple iPhone 13 128GB", "500", "Used", "2026-03-01T10:00:00.000Z"),
