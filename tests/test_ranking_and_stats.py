@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from resaleflow.operators.dedup import dedup_keep
-from resaleflow.operators.ranking import exact_quantiles, global_positions, group_positions, grouped_percentiles
+from resaleflow.operators.ranking import cut_lineage, exact_quantiles, global_positions, group_positions, grouped_percentiles
 
 
 def test_global_positions_are_a_total_order(spark):
@@ -68,3 +68,9 @@ def test_dedup_first_last_and_repartition_invariance(spark):
         last = {(r.source, r.listing_id): r.row_seq for r in dedup_keep(d, ["source", "listing_id"], ["row_seq"], "last").collect()}
         assert first == {("s", "a"): 1, ("s", "b"): 5, ("s", None): 3, ("t", "a"): 9}
         assert last == {("s", "a"): 2, ("s", "b"): 5, ("s", None): 4, ("t", "a"): 9}
+
+
+def test_a_checkpoint_merges_small_partitions(spark):
+    counts = spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count()
+    kept = cut_lineage(counts)
+    assert kept.count() == 10 and kept.rdd.getNumPartitions() < int(spark.conf.get("spark.sql.shuffle.partitions"))
